@@ -51,7 +51,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task so that line numbers are exact; drops
     are many files of bounded size, which spreads them over the cluster.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     parts = F.split(F.col("value"), "\n", -1)
     exploded = files.select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
