@@ -45,6 +45,11 @@ def _diversity(candidate: Column, picked: Column, genres_field: str) -> Column:
     return F.when(own.isNull() | (length == 0), F.lit(1.0)).otherwise(overlap)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``; lambdas do not share common subexpressions."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def diversify(
     candidates: Column,
     n: int,
@@ -68,7 +73,7 @@ def diversify(
     if n < 1:
         raise ValueError("n must be at least 1")
     weight_col = F.lit(float(weight))
-    keep_col = F.lit(1.0 - float(weight))
+    keep_col = F.lit(round(1.0 - float(weight), 12))
 
     def step(state: Column, _unused: Column) -> Column:
         picked = state["picked"]
@@ -80,22 +85,30 @@ def diversify(
                 comparable(keep_col * c[score_field] + weight_col * _diversity(c, picked, genres_field)).alias("v"),
             ),
         )
-        best = F.aggregate(
-            F.slice(valued, 2, F.greatest(F.size(valued), F.lit(1))),
-            F.get(valued, 0),
-            lambda acc, x: F.when(x["v"] > acc["v"], x).otherwise(acc),
-        )["c"]
-        chosen = F.struct(
-            F.concat(picked, F.array(best)).alias("picked"),
-            F.filter(remaining, lambda c: c["_pos"] != best["_pos"]).alias("remaining"),
+
+        def choose(values: Column) -> Column:
+            best = F.aggregate(
+                F.slice(values, 2, F.greatest(F.size(values), F.lit(1))),
+                F.get(values, 0),
+                lambda acc, x: F.when(x["v"] > acc["v"], x).otherwise(acc),
+            )["c"]
+            return let(
+                best,
+                lambda b: F.struct(
+                    F.concat(picked, F.array(b)).alias("picked"),
+                    F.filter(remaining, lambda c: c["_pos"] != b["_pos"]).alias("remaining"),
+                ),
+            )
+
+        return let(valued, choose)
+
+    def run(indexed: Column) -> Column:
+        start = F.struct(
+            F.slice(indexed, 1, 1).alias("picked"),
+            F.slice(indexed, 2, F.greatest(F.size(indexed), F.lit(1))).alias("remaining"),
         )
-        return F.when(F.size(remaining) == 0, state).otherwise(chosen)
+        rounds = F.array_repeat(F.lit(0), F.greatest(F.least(F.lit(n - 1), F.size(indexed) - 1), F.lit(0)))
+        done = F.aggregate(rounds, start, step)
+        return F.transform(done["picked"], lambda c: c.dropFields("_pos"))
 
-    indexed = F.transform(candidates, lambda c, i: c.withField("_pos", i))
-    start = F.struct(
-        F.slice(indexed, 1, 1).alias("picked"),
-        F.slice(indexed, 2, F.greatest(F.size(indexed), F.lit(1))).alias("remaining"),
-    )
-    rounds = F.array_repeat(F.lit(0), n - 1)
-    done = F.aggregate(rounds, start, step)
-    return F.transform(done["picked"], lambda c: c.dropFields("_pos"))
+    return let(F.transform(candidates, lambda c, i: c.withField("_pos", i)), run)

@@ -22,12 +22,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate (such as a packed centroid list) to every row.
 
-    The row is broadcast and matched on a constant key, so each task reads it
-    locally and nothing is shuffled.
+    The row is a scalar subquery: Spark computes it once, ships the value
+    with the plan and evaluates no join. Callers pass only aggregates whose
+    size is bounded (a vocabulary, k centroids, a fixed-length list).
     """
-    key = "_single_row_key"
-    return (
-        df.withColumn(key, F.lit(0))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key)
-        .drop(key)
+    packed = one_row.select(F.struct(*one_row.columns).alias("_single_row")).scalar()
+    return df.withColumn("_single_row", packed).select(
+        *[F.col(c) for c in df.columns], *[F.col(f"_single_row.{c}").alias(c) for c in one_row.columns]
     )

@@ -35,3 +35,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/reelrank/{label}/{uuid.uuid4().hex}"
+
+
+def materialise(df, label: str):
+    """Write an intermediate result under the shared root and read it back.
+
+    Used where a small result feeds several later steps: it is computed once,
+    and the lineage after it is short, so a lost executor re-reads the table
+    instead of recomputing its inputs.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
