@@ -28,13 +28,17 @@ LATE_AFTER_SECONDS = 86400
 
 
 def in_scale(rating: Column) -> Column:
-    """True when a rating is a whole star value from 1 to 5 (false when null)."""
-    return F.coalesce(rating.between(MIN_STARS, MAX_STARS), F.lit(False))
+    """True when a rating is a whole star value from 1 to 5; null when the rating is null.
+
+    Plain comparisons (no null handling) let Spark push the filter into the
+    Parquet scan; in filters and conditional counts a null acts as false.
+    """
+    return rating.between(MIN_STARS, MAX_STARS)
 
 
 def valid_rated_at(rated_at: Column) -> Column:
-    """True when epoch seconds fall in the plausible range (false when null)."""
-    return F.coalesce((rated_at >= RATED_AT_START) & (rated_at < RATED_AT_END), F.lit(False))
+    """True when epoch seconds fall in the plausible range; null when they are null."""
+    return (rated_at >= RATED_AT_START) & (rated_at < RATED_AT_END)
 
 
 def valid_rating_row(rating: Column, rated_at: Column) -> Column:

@@ -1,9 +1,10 @@
 """Catalogue operators: popularity, genre baskets, new-title ids, shared genres and duplicates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import split_genres, title_key
+from reelrank.operators.ranking import ordered_sequence
 from reelrank.operators.sizing import attach_single_row, broadcast_if_bounded
 
 
@@ -32,15 +33,12 @@ def popular_movies(ratings: DataFrame, movies: DataFrame, min_ratings: int = 50)
 def assign_new_title_ids(movies: DataFrame, new_titles: DataFrame) -> DataFrame:
     """Give each new title the next catalogue id, in request order after the highest existing id.
 
-    The highest id is one global aggregate joined back as a single row. The
-    request numbering is a global ``row_number``; requests are a small
-    intake table, so the single ordered partition it needs stays small.
+    The highest id is one global aggregate attached as a scalar. Requests
+    are numbered by a distributed ordered sequence, so no single task has to
+    hold the whole intake.
     """
     top = movies.agg(F.coalesce(F.max("movie_id"), F.lit(0)).alias("max_id"))
-    order = Window.orderBy("request_id")
-    numbered = new_titles.select(
-        "request_id", "title", "genres", F.row_number().over(order).alias("seq")
-    )
+    numbered = ordered_sequence(new_titles.select("request_id", "title", "genres"), "request_id", "seq")
     return attach_single_row(numbered, top).select(
         "request_id",
         (F.col("max_id") + F.col("seq")).cast("long").alias("movie_id"),

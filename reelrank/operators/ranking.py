@@ -8,6 +8,8 @@ the stated tie-break.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.sizing import attach_single_row
+
 SCORE_DIGITS = 10
 
 
@@ -112,3 +114,30 @@ def diversify(
         return F.transform(done["picked"], lambda c: c.dropFields("_pos"))
 
     return let(F.transform(candidates, lambda c, i: c.withField("_pos", i)), run)
+
+
+def ordered_sequence(df: DataFrame, order_col: str, out_col: str = "seq", buckets: int = 256) -> DataFrame:
+    """Number the rows 1, 2, ... in ascending ``order_col`` without gathering them in one task.
+
+    Rows are cut into at most ``buckets`` value ranges at approximate
+    quantiles; each range counts its rows, the running total of those few
+    counts gives each range its offset, and rows are numbered within their
+    range. Values of ``order_col`` are expected to be unique.
+    """
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(order_col, probabilities, 10_000).alias("_cuts"))
+    value = F.col(order_col)
+    bucketed = (
+        attach_single_row(df, cuts)
+        .withColumn("_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < value)))
+        .drop("_cuts")
+    )
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(order_col)
+    return (
+        bucketed.join(F.broadcast(offsets), "_bucket")
+        .withColumn(out_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
+        .drop("_bucket", "_offset")
+    )
