@@ -46,6 +46,10 @@ def valid_rating_row(rating: Column, rated_at: Column) -> Column:
     return in_scale(rating) & valid_rated_at(rated_at)
 
 
+# White space trimmed around codes: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def normalised_gender(gender: Column) -> Column:
     """Gender with surrounding white space removed, upper-cased."""
-    return F.upper(F.regexp_replace(gender, r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(gender, F.lit(WHITE_SPACE)))

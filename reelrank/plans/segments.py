@@ -86,25 +86,23 @@ def diversify_cohort_picks(
     )
 
 
-def _cold_start(
-    spark: SparkSession, source_dir: str, centroids_of, n: int
-) -> DataFrame:
+def _cold_start(spark: SparkSession, source_dir: str, centroids_of, n: int, k: int) -> DataFrame:
     viewers = validate_viewers(read_table(spark, source_dir, "viewers")).valid
     genders = segments.gender_index(viewers)
     features = segments.encode_viewers(viewers, genders)
     centroids = centroids_of(features)
-    members = segments.nearest_centroid(features, centroids).select("user_id", "cohort")
+    members = segments.nearest_centroid(features, centroids, k).select("user_id", "cohort")
     movies = read_table(spark, source_dir, "movies")
     means = segments.counted_cohort_ratings(read_table(spark, source_dir, "ratings"), members, movies, ["cohort"])
     lists = segments.top_movies_per_cohort(means, ["cohort"], n)
     signups = validate_viewers(read_table(spark, source_dir, "signups"), id_col="request_id").valid
-    assigned = segments.nearest_centroid(segments.encode_viewers(signups, genders, "request_id"), centroids)
+    assigned = segments.nearest_centroid(segments.encode_viewers(signups, genders, "request_id"), centroids, k)
     return recommend.cohort_lists_for_requests(assigned, lists, movies)
 
 
 def cold_start_standin(spark: SparkSession, source_dir: str, n: int = 5, k: int = 5) -> DataFrame:
     """Cold-start lists for sign-ups, with the first ``k`` valid viewers standing in for centroids."""
-    return _cold_start(spark, source_dir, lambda f: segments.first_viewers_as_centroids(f, k), n)
+    return _cold_start(spark, source_dir, lambda f: segments.first_viewers_as_centroids(f, k), n, k)
 
 
 def segment_viewers(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
@@ -126,4 +124,4 @@ def recommend_cold_start(spark: SparkSession, source_dir: str, n: int = 5, k: in
         centres.write.parquet(f"{out}/centres")
         return spark.read.parquet(f"{out}/centres")
 
-    return _cold_start(spark, source_dir, learned, n)
+    return _cold_start(spark, source_dir, learned, n, k)

@@ -82,11 +82,16 @@ def validate_viewers(viewers: DataFrame, id_col: str = "user_id") -> Validated:
         (F.col("occupation").isNull(), "null_occupation"),
         (~F.col("occupation").between(0, MAX_OCCUPATION), "unknown_occupation"),
     ]
-    checked = viewers.withColumn("reason", _first_failure(checks))
-    valid = checked.where(F.col("reason").isNull()).select(
-        id_col, gender.alias("gender"), "age", "occupation", "zip_code"
+    is_valid = F.coalesce(
+        F.col(id_col).isNotNull()
+        & gender.isin(*GENDERS)
+        & F.col("age").isin(*AGE_BANDS)
+        & F.col("occupation").between(0, MAX_OCCUPATION),
+        F.lit(False),
     )
-    quarantine = checked.where(F.col("reason").isNotNull())
+    valid = viewers.where(is_valid).select(id_col, gender.alias("gender"), "age", "occupation", "zip_code")
+    # The reason is worked out only for the rows that failed.
+    quarantine = viewers.where(~is_valid).withColumn("reason", _first_failure(checks))
     return Validated(valid, quarantine)
 
 
@@ -107,6 +112,8 @@ def ingest_viewer_demographics(
 _BOM = "\ufeff"
 _SURROUNDING_SPACE = r"^[ \t\r]+|[ \t\r]+$"
 _DIGITS = r"^[0-9]+$"
+# Exactly four fields of ASCII digits separated by "::".
+_FOUR_NUMBERS = r"^[0-9]+::[0-9]+::[0-9]+::[0-9]+$"
 
 
 def clean_line(line: Column) -> Column:
@@ -118,13 +125,14 @@ def clean_line(line: Column) -> Column:
 def parse_rating_line(line: Column) -> Column:
     """Split a cleaned line into the four typed fields of ``RATING_LINE_FIELDS``.
 
-    Fields that are not plain digits, or do not fit their type, are null.
+    Fields are null unless the line is four digit fields; a number too large
+    for its type is null as well.
     """
     parts = F.split(line, "::", -1)
+    well_formed = line.rlike(_FOUR_NUMBERS)
     fields = []
     for i, field in enumerate(schemas.RATING_LINE_FIELDS.fields):
-        text = F.get(parts, i)
-        typed = F.when(text.rlike(_DIGITS), text.try_cast(field.dataType))
+        typed = F.when(well_formed, F.get(parts, i).try_cast(field.dataType))
         fields.append(typed.alias(field.name))
     return F.struct(*fields)
 
@@ -135,15 +143,16 @@ def validate_rating_lines(lines: DataFrame) -> Validated:
     Valid lines carry typed ``user_id, movie_id, rating`` and ``rated_at`` as a
     UTC timestamp; every other line is quarantined with ``file_name, line_no,
     line`` and a reason. Nothing is checked against other tables.
+
+    All checks are plain expressions (no lambdas), so the whole parse runs in
+    generated code and shared subexpressions are computed once per line.
     """
-    cleaned = clean_line(F.col("line"))
-    parts = F.split(F.col("cleaned"), "::", -1)
-    all_digits = F.forall(parts, lambda p: p.rlike(_DIGITS))
+    cleaned = F.col("cleaned")
     f = F.col("fields")
     checks = [
-        (F.col("cleaned") == "", "empty_line"),
-        (F.size(parts) != 4, "wrong_field_count"),
-        (~all_digits, "non_numeric_field"),
+        (cleaned == "", "empty_line"),
+        (F.size(F.split(cleaned, "::", -1)) != 4, "wrong_field_count"),
+        (~cleaned.rlike(_FOUR_NUMBERS), "non_numeric_field"),
         (
             f.user_id.isNull() | f.movie_id.isNull() | f.rating.isNull() | f.rated_at.isNull(),
             "number_out_of_range",
@@ -151,12 +160,23 @@ def validate_rating_lines(lines: DataFrame) -> Validated:
         (~f.rating.between(MIN_STARS, MAX_STARS), "rating_out_of_scale"),
         ((f.rated_at < RATED_AT_START) | (f.rated_at >= RATED_AT_END), "rated_at_out_of_range"),
     ]
-    checked = (
-        lines.withColumn("cleaned", cleaned)
-        .withColumn("fields", parse_rating_line(F.col("cleaned")))
-        .withColumn("reason", _first_failure(checks))
+    # Parsed fields are non-null only for four digit fields that fit their types.
+    is_valid = F.coalesce(
+        f.user_id.isNotNull()
+        & f.movie_id.isNotNull()
+        & f.rating.between(MIN_STARS, MAX_STARS)
+        & (f.rated_at >= RATED_AT_START)
+        & (f.rated_at < RATED_AT_END),
+        F.lit(False),
+    )
+    # Each step is a one-element generator: the optimizer cannot copy its
+    # expression into the predicates below, so a line is cleaned and parsed
+    # once instead of once per check.
+    cleaned_lines = lines.select(
+        "file_name", "line_no", "line", F.explode(F.array(clean_line(F.col("line")))).alias("cleaned")
     )
-    valid = checked.where(F.col("reason").isNull()).select(
+    parsed = cleaned_lines.select("*", F.explode(F.array(parse_rating_line(cleaned))).alias("fields"))
+    valid = parsed.where(is_valid).select(
         "file_name",
         "line_no",
         f.user_id.alias("user_id"),
@@ -164,8 +184,9 @@ def validate_rating_lines(lines: DataFrame) -> Validated:
         f.rating.alias("rating"),
         epoch_to_timestamp(f.rated_at).alias("rated_at"),
     )
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
+    # The reason is worked out only for the lines that failed.
+    quarantine = parsed.where(~is_valid).select(
+        "file_name", "line_no", "line", _first_failure(checks).alias("reason")
     )
     return Validated(valid, quarantine)
 
