@@ -35,7 +35,7 @@ def user_activity_summary(ratings: DataFrame) -> DataFrame:
     return per_pair.groupBy("user_id").agg(
         F.sum("rows").alias("num_rows"),
         F.sum("valid").alias("num_valid"),
-        (F.sum("stars") / F.sum("valid")).alias("mean_rating"),
+        F.when(F.sum("valid") > 0, F.sum("stars") / F.sum("valid")).alias("mean_rating"),
         epoch_to_timestamp(F.min("first")).alias("first_rated_at"),
         epoch_to_timestamp(F.max("last")).alias("last_rated_at"),
         F.count_if(F.col("valid") > 0).alias("num_movies"),

@@ -252,7 +252,7 @@ def start_taste_profiles(
         ).alias("parts"),
     )
     sums = (
-        rows.join(F.broadcast(known), "movie_id")
+        rows.join(known, "movie_id")
         .select("user_id", F.inline("parts"))
         .groupBy("user_id", "genre")
         .agg(F.sum("w").alias("total"))
