@@ -154,3 +154,17 @@ def test_diversify_worked_example(spark, weight, picks):
     packed = df.agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("k"), "movie_id", "score", "genres"))).alias("c"))
     out = packed.select(ranking.diversify(F.col("c"), 3, weight).alias("p")).first().p
     assert [p.movie_id for p in out] == picks
+
+
+def test_mean_genre_overlap(spark):
+    picks = [
+        {"movie_id": 1, "genres": ["A", "B"]},
+        {"movie_id": 2, "genres": ["B", "C", "C"]},
+        {"movie_id": 3, "genres": None},
+    ]
+    df = spark.createDataFrame([(picks,)], "p array<struct<movie_id:long,genres:array<string>>>")
+    value = df.select(recommend.mean_genre_overlap(F.col("p"))).first()[0]
+    # Pairs: {A,B}~{B,C} = 1/3, {A,B}~{} = 0, {B,C}~{} = 0.
+    assert value == pytest.approx((1 / 3) / 3)
+    single = spark.createDataFrame([(picks[:1],)], "p array<struct<movie_id:long,genres:array<string>>>")
+    assert single.select(recommend.mean_genre_overlap(F.col("p"))).first()[0] is None

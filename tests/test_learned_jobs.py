@@ -82,3 +82,15 @@ def test_holdout_predictions_only_for_seen_pairs(spark, source):
 def test_mined_rules_follow_from_frequent_sets(spark, source):
     rules = catalogue.mine_genre_rules(spark, source, min_ratings=25).collect()
     assert all(r.confidence >= 0.8 and len(r.consequent) == 1 for r in rules)
+
+
+def test_diversity_gain_matches_the_hybrid_picks(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    gain = {r.request_id: r for r in embeddings.hybrid_diversity_gain(spark, source).collect()}
+    picks = {}
+    for r in embeddings.hybrid_recommendations_standin(spark, source).collect():
+        picks.setdefault(r.request_id, []).append(r.movie_id)
+    assert set(gain) == set(picks)
+    for request, row in gain.items():
+        assert 0 <= row.replaced <= len(picks[request])
+        assert 0.0 <= row.diversified_overlap <= 1.0 and 0.0 <= row.plain_overlap <= 1.0
