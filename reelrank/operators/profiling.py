@@ -49,53 +49,57 @@ QUALITY_CHECKS = (
 def rating_quality_report(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
     """How many rating rows fail each data-quality check; a row may fail several.
 
-    Row-level checks are counted in one pass; repeats are the row count minus
-    the number of distinct rows (or pairs), each a de-duplicating aggregate.
+    Row-level checks are one global aggregate. Unknown ids are counted by
+    first reducing ratings to one row per id with its row count, then
+    anti-joining the reference table, so no rating row is joined. Repeats
+    are the row count minus the number of distinct rows (or pairs); the
+    distinct pairs are taken from the distinct rows, which reuse one shuffle.
     """
     rating = F.col("rating")
     rated_at = F.col("rated_at")
     in_range = (rated_at >= RATED_AT_START) & (rated_at < RATED_AT_END)
-    known_users = viewers.select("user_id").distinct().withColumn("_u", F.lit(True))
-    known_movies = movies.select("movie_id").distinct().withColumn("_m", F.lit(True))
-    flagged = ratings.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
-    row_checks = flagged.agg(
+    row_checks = ratings.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(rating.isNull()).alias("null_rating"),
         F.count_if(rating.isNotNull() & ~rating.between(1, 5)).alias("rating_out_of_scale"),
         F.count_if(rated_at.isNull()).alias("null_rated_at"),
         F.count_if(rated_at.isNotNull() & ~in_range).alias("rated_at_out_of_range"),
-        F.count_if(F.col("_u").isNull()).alias("unknown_user"),
-        F.count_if(F.col("_m").isNull()).alias("unknown_movie"),
         F.count_if(
             in_range & (F.unix_seconds(F.col("received_at")) - rated_at > LATE_AFTER_SECONDS)
         ).alias("late_arrival"),
     )
+    plain = [name for name in QUALITY_CHECKS if name in row_checks.columns]
     row_counts = row_checks.select(
         F.inline(
             F.array(
-                *[
-                    F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failing_rows"))
-                    for name in QUALITY_CHECKS
-                    if name not in ("exact_repeat", "repeated_pair")
-                ],
+                *[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failing_rows")) for name in plain],
                 F.struct(F.lit("exact_repeat").alias("check_name"), F.col("rows").alias("failing_rows")),
                 F.struct(F.lit("repeated_pair").alias("check_name"), F.col("rows").alias("failing_rows")),
             )
         )
     )
+
+    def unknown(key: str, reference: DataFrame, name: str) -> DataFrame:
+        per_id = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        missing = per_id.join(reference.select(key), key, "left_anti")
+        return missing.agg(F.lit(name).alias("check_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("failing_rows"))
+
     # A repeat count is the row count minus the distinct count: the distinct
     # counts enter with a negative sign and the sums combine them.
-    distinct_rows = ratings.distinct().agg(
+    distinct_rows = ratings.distinct()
+    repeats = distinct_rows.agg(
         F.lit("exact_repeat").alias("check_name"), (-F.count(F.lit(1))).alias("failing_rows")
     )
-    distinct_pairs = (
-        ratings.select("user_id", "movie_id")
+    pairs = (
+        distinct_rows.select("user_id", "movie_id")
         .distinct()
         .agg(F.lit("repeated_pair").alias("check_name"), (-F.count(F.lit(1))).alias("failing_rows"))
     )
     return (
-        row_counts.unionByName(distinct_rows)
-        .unionByName(distinct_pairs)
+        row_counts.unionByName(unknown("user_id", viewers, "unknown_user"))
+        .unionByName(unknown("movie_id", movies, "unknown_movie"))
+        .unionByName(repeats)
+        .unionByName(pairs)
         .groupBy("check_name")
         .agg(F.sum("failing_rows").cast("long").alias("failing_rows"))
     )

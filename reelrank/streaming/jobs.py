@@ -49,9 +49,17 @@ def rating_row_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
+# Micro-batch interval of a continuously running job.
+DEFAULT_TRIGGER_INTERVAL = "1 minute"
+
+
 def _start(df: DataFrame, batch_fn, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
+    """Start a ``foreachBatch`` query: drain what has landed and stop, or keep running on an interval."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(batch_fn)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=DEFAULT_TRIGGER_INTERVAL)
     return writer.start()
 
 
