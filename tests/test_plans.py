@@ -1,4 +1,4 @@
-"""Physical plans: no Python evaluation, pruned scans, bounded per-group limits, and batches equal singles."""
+"""Physical plans: no row-at-a-time Python, pruned scans, bounded per-group limits, and batches equal singles."""
 
 import os
 
