@@ -104,35 +104,18 @@ def start_rating_upsert(
     base = f"{table}/base"
     changes = f"{table}/changes"
     if not _exists(spark, base):
-        _best_candidates(merge.table_candidates(ratings)).write.mode("overwrite").parquet(base)
+        merge.best_candidates(merge.table_candidates(ratings)).write.mode("overwrite").parquet(base)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         checked = validate_rating_lines(batch)
         write_batch(checked.quarantine, quarantine, batch_id)
-        write_batch(_best_candidates(merge.drop_candidates(checked.valid)), changes, batch_id)
+        write_batch(merge.best_candidates(merge.drop_candidates(checked.valid)), changes, batch_id)
         batch.unpersist()
 
     return _start(rating_line_stream(spark, landing, files_per_batch), write, checkpoint, "append", available_now)
 
 
-def _candidate_order() -> F.Column:
-    return F.struct(
-        F.col("rated_at").alias("rated_at"),
-        F.when(F.col("source") == "drop", 1).otherwise(0).alias("from_drop"),
-        F.col("file_name").alias("file_name"),
-        F.col("line_no").alias("line_no"),
-        F.col("received_at").alias("received_at"),
-        F.col("rating").alias("rating"),
-        F.col("source").alias("source"),
-    )
-
-
-def _best_candidates(candidates: DataFrame) -> DataFrame:
-    best = candidates.groupBy("user_id", "movie_id").agg(F.max(_candidate_order()).alias("w"))
-    return best.select("user_id", "movie_id", "w.*").drop("from_drop")
-
-
 def read_upserted_ratings(spark: SparkSession, table: str) -> DataFrame:
     """The merged rating table: one row per pair with its latest rating and its source."""
     base = spark.read.parquet(f"{table}/base")
@@ -140,7 +123,7 @@ def read_upserted_ratings(spark: SparkSession, table: str) -> DataFrame:
     rows = base
     if _exists(spark, f"{table}/changes"):
         rows = base.unionByName(read_appended(spark, f"{table}/changes").select(*columns))
-    best = _best_candidates(rows)
+    best = merge.best_candidates(rows)
     return best.select("user_id", "movie_id", "rating", "rated_at", "source")
 
 
