@@ -168,3 +168,15 @@ def test_mean_genre_overlap(spark):
     assert value == pytest.approx((1 / 3) / 3)
     single = spark.createDataFrame([(picks[:1],)], "p array<struct<movie_id:long,genres:array<string>>>")
     assert single.select(recommend.mean_genre_overlap(F.col("p"))).first()[0] is None
+
+
+def test_audience_in_several_slices_equals_one_pass(spark, tables, item_vectors, monkeypatch):
+    ratings, _, _ = tables
+    profiles = embeddings.taste_profiles(ratings, item_vectors, 2)
+    titles = spark.createDataFrame(
+        [(i, [float(i % 3), float(i % 2)]) for i in range(1, 8)], "request_id long, embedding array<double>"
+    )
+    one = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
+    monkeypatch.setattr(recommend, "TITLES_PER_PASS", 3)
+    sliced = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
+    assert sliced == one and len(one) == 14
