@@ -125,3 +125,18 @@ def recommend_cold_start(spark: SparkSession, source_dir: str, n: int = 5, k: in
         return spark.read.parquet(f"{out}/centres")
 
     return _cold_start(spark, source_dir, learned, n, k)
+
+
+def segment_summary(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 42, top: int = 3) -> DataFrame:
+    """Fit the demographic segments and describe each: size, age, share of women, most-liked genres."""
+    viewers = read_table(spark, source_dir, "viewers")
+    assignments, _, _ = segments.segment_viewers(viewers, k, seed)
+    out = fresh_dir(spark, "segment-summary")
+    assignments.write.parquet(out)
+    return segments.segment_summary(
+        spark.read.parquet(out),
+        validate_viewers(viewers).valid,
+        read_table(spark, source_dir, "ratings"),
+        read_table(spark, source_dir, "movies"),
+        top,
+    )

@@ -94,3 +94,34 @@ def test_diversity_gain_matches_the_hybrid_picks(spark):
     for request, row in gain.items():
         assert 0 <= row.replaced <= len(picks[request])
         assert 0.0 <= row.diversified_overlap <= 1.0 and 0.0 <= row.plain_overlap <= 1.0
+
+
+def test_segment_summary_matches_brute_force(spark, source):
+    from collections import Counter
+
+    from reelrank.operators import segments as ops
+    from reelrank.sources.ingest import validate_viewers
+    from reelrank.sources.tables import read_table
+
+    viewers = read_table(spark, source, "viewers")
+    ratings = read_table(spark, source, "ratings")
+    movies = read_table(spark, source, "movies")
+    assignments, _, _ = ops.segment_viewers(viewers)
+    valid = validate_viewers(viewers).valid
+    got = {r.cluster: r for r in ops.segment_summary(assignments, valid, ratings, movies).collect()}
+
+    cluster_of = {r.user_id: r.cluster for r in assignments.collect()}
+    people = {r.user_id: r for r in valid.collect()}
+    genres = {r.movie_id: r.genres for r in movies.collect()}
+    liked = Counter()
+    for r in ratings.collect():
+        if r.rating in (4, 5) and r.user_id in cluster_of and r.movie_id in genres and genres[r.movie_id] is not None:
+            for g in set(genres[r.movie_id].split("|")) - {""}:
+                liked[(cluster_of[r.user_id], g)] += 1
+    for cluster, row in got.items():
+        members = [people[u] for u, c in cluster_of.items() if c == cluster]
+        assert row.num_viewers == len(members)
+        assert row.mean_age == pytest.approx(sum(m.age for m in members) / len(members))
+        assert row.female_share == pytest.approx(sum(m.gender == "F" for m in members) / len(members))
+        ranked = sorted(((-n, g) for (c, g), n in liked.items() if c == cluster))[:3]
+        assert row.top_genres == [g for _, g in ranked]
