@@ -7,7 +7,7 @@ from reelrank.functions.genres import split_genres
 from reelrank.operators import ranking, recommend, segments
 from reelrank.sources.ingest import validate_viewers
 from reelrank.sources.tables import read_table
-from reelrank.sources.workspace import fresh_dir
+from reelrank.sources.workspace import fresh_dir, materialise
 
 
 def gender_index(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +88,9 @@ def diversify_cohort_picks(
 
 def _cold_start(spark: SparkSession, source_dir: str, centroids_of, n: int, k: int) -> DataFrame:
     viewers = validate_viewers(read_table(spark, source_dir, "viewers")).valid
-    genders = segments.gender_index(viewers)
+    # The fitted encoder and the centroids are tiny and used twice (viewers and
+    # sign-ups): write them once rather than recompute them in both branches.
+    genders = materialise(segments.gender_index(viewers), "gender-index")
     features = segments.encode_viewers(viewers, genders)
     centroids = centroids_of(features)
     members = segments.nearest_centroid(features, centroids, k).select("user_id", "cohort")
@@ -102,7 +104,9 @@ def _cold_start(spark: SparkSession, source_dir: str, centroids_of, n: int, k: i
 
 def cold_start_standin(spark: SparkSession, source_dir: str, n: int = 5, k: int = 5) -> DataFrame:
     """Cold-start lists for sign-ups, with the first ``k`` valid viewers standing in for centroids."""
-    return _cold_start(spark, source_dir, lambda f: segments.first_viewers_as_centroids(f, k), n, k)
+    return _cold_start(
+        spark, source_dir, lambda f: materialise(segments.first_viewers_as_centroids(f, k), "centroids"), n, k
+    )
 
 
 def segment_viewers(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
