@@ -180,3 +180,10 @@ def test_audience_in_several_slices_equals_one_pass(spark, tables, item_vectors,
     monkeypatch.setattr(recommend, "TITLES_PER_PASS", 3)
     sliced = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
     assert sliced == one and len(one) == 14
+
+
+def test_audience_without_titles_is_empty(spark, tables, item_vectors):
+    ratings, _, _ = tables
+    profiles = embeddings.taste_profiles(ratings, item_vectors, 2)
+    titles = spark.createDataFrame([], "request_id long, embedding array<double>")
+    assert recommend.closest_viewers(profiles, titles, 3).count() == 0
