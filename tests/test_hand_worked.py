@@ -187,3 +187,15 @@ def test_audience_without_titles_is_empty(spark, tables, item_vectors):
     profiles = embeddings.taste_profiles(ratings, item_vectors, 2)
     titles = spark.createDataFrame([], "request_id long, embedding array<double>")
     assert recommend.closest_viewers(profiles, titles, 3).count() == 0
+
+
+def test_audience_title_blocks_change_nothing(spark, tables, item_vectors, monkeypatch):
+    ratings, _, _ = tables
+    profiles = embeddings.taste_profiles(ratings, item_vectors, 2)
+    titles = spark.createDataFrame(
+        [(i, [float(i % 5), float(i % 4)]) for i in range(1, 12)], "request_id long, embedding array<double>"
+    )
+    whole = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
+    monkeypatch.setattr(recommend, "TITLE_BLOCK", 4)
+    blocked = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
+    assert blocked == whole and len(whole) == 22
