@@ -146,3 +146,12 @@ def segment_summary(spark: SparkSession, source_dir: str, k: int = 5, seed: int
         read_table(spark, source_dir, "movies"),
         top,
     )
+
+
+def rating_drift_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change of each (gender, age) cohort's mean rating per genre."""
+    return segments.rating_drift_by_cohort(
+        read_table(spark, source_dir, "ratings"),
+        read_table(spark, source_dir, "viewers"),
+        read_table(spark, source_dir, "movies"),
+    )
