@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.genres import release_year, split_genres
 from reelrank.functions.quality import LIKED_STARS, valid_rating_row
 from reelrank.functions.timecols import epoch_to_timestamp
+from reelrank.operators.sizing import broadcast_if_bounded
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
 
@@ -64,17 +65,28 @@ def merged_rating_fact(ratings: DataFrame, viewers: DataFrame, movies: DataFrame
 
 
 def orphan_ratings(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings whose viewer or movie is missing from the reference tables, with flags saying which."""
-    known_users = viewers.select("user_id").distinct().withColumn("_user_known", F.lit(True))
-    known_movies = movies.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
+    """Ratings whose viewer or movie is missing from the reference tables, with flags saying which.
+
+    The missing ids are found first, from the distinct ids of the ratings, and
+    are few; they are broadcast (after counting them) so the rating rows are
+    scanned once and never shuffled.
+    """
+    missing_users = (
+        ratings.select("user_id").distinct().join(viewers.select("user_id"), "user_id", "left_anti")
+        .withColumn("unknown_user", F.lit(True))
+    )
+    missing_movies = (
+        ratings.select("movie_id").distinct().join(movies.select("movie_id"), "movie_id", "left_anti")
+        .withColumn("unknown_movie", F.lit(True))
+    )
     flagged = (
         ratings.select(*RATING_COLUMNS)
-        .join(known_users, "user_id", "left")
-        .join(known_movies, "movie_id", "left")
+        .join(broadcast_if_bounded(missing_users), "user_id", "left")
+        .join(broadcast_if_bounded(missing_movies), "movie_id", "left")
         .select(
             *RATING_COLUMNS,
-            F.col("_user_known").isNull().alias("unknown_user"),
-            F.col("_movie_known").isNull().alias("unknown_movie"),
+            F.coalesce("unknown_user", F.lit(False)).alias("unknown_user"),
+            F.coalesce("unknown_movie", F.lit(False)).alias("unknown_movie"),
         )
     )
     return flagged.where(F.col("unknown_user") | F.col("unknown_movie"))
