@@ -43,10 +43,17 @@ def explode_liked_genres(
 def preferred_genres(ratings: DataFrame, movies: DataFrame, min_rating: int = LIKED_STARS) -> DataFrame:
     """Each viewer's distinct liked genre elements, sorted by code point.
 
-    Distinct ``(user, genre)`` pairs are formed first, with partial
-    aggregation, so a heavy rater's rows collapse before they meet.
+    Liked ``(user, movie)`` pairs and then ``(user, genre)`` pairs are made
+    distinct with partial aggregation, so repeats and a heavy rater's rows
+    collapse before they are spread over genres or gathered per viewer.
     """
-    pairs = explode_liked_genres(ratings, movies, min_rating).select("user_id", "genre").distinct()
+    liked = liked_ratings(ratings, min_rating).select("user_id", "movie_id").distinct()
+    genres = movies.select("movie_id", F.array_distinct(split_genres(F.col("genres"))).alias("genres"))
+    pairs = (
+        liked.join(genres, "movie_id")
+        .select("user_id", F.explode("genres").alias("genre"))
+        .distinct()
+    )
     return pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("genre")).alias("preferred_genres"))
 
 
