@@ -40,7 +40,8 @@ def text_statistics(documents: DataFrame, columns: list[str]) -> DataFrame:
         "capitals": share(r"\p{Lu}"),
         "line_ends": share(r"\n"),
     }
-    return split.select(*keep, *[value.alias(name) for name, value in statistics.items()])
+    # A one-row generator: each statistic is computed once, and no later filter is pushed below it and repeats it.
+    return split.select(*keep, F.inline(F.array(F.struct(*[value.alias(name) for name, value in statistics.items()]))))
 
 
 STATISTICS = (
