@@ -5,10 +5,11 @@ A signature is cut into chunks. If two signatures differ in at most
 out one place of a chunk at a time bring every such pair together. Candidates
 are confirmed on their full shingle sets.
 
-Documents with equal sets form a class and are compared as one. Inside a group
-of alike classes only links between parts that are not yet connected matter: the
-closest pairs are tried first, and pairs already joined through others are never
-listed.
+Documents with equal sets form a class and are compared as one. Classes whose
+signatures are close, directly or through others, form a family, and a link can
+only lie inside a family. Each family's shingle sets are then compared exactly,
+in blocks. Both steps return no more than a spanning forest of what they find,
+so the pairs of a large group are never listed.
 """
 
 import numpy as np
@@ -21,10 +22,8 @@ from reelrank.sources.workspace import materialise
 CHUNKS, CHUNK_PLACES = 8, 5
 PLACES = CHUNKS * CHUNK_PLACES
 MAX_DISTANCE = 2 * CHUNKS - 1
-# Classes that share a key are compared in blocks of this many, so that no task holds a large group.
-BLOCK_CLASSES = 400
-# Each class tries its closest candidates first; later rounds only pairs whose classes are still apart.
-ROUNDS = ((0, 2), (2, 20), (20, 2 * BLOCK_CLASSES))
+# Large groups are compared two blocks at a time: so many signatures, or shingle sets, make a block.
+SIGNATURE_BLOCK, SET_BLOCK = 4000, 300
 
 _random = np.random.default_rng(20)
 _ODD = _random.integers(0, 1 << 63, (3, PLACES), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,104 +92,102 @@ def document_sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shared_keys(classes: DataFrame) -> DataFrame:
-    """``key, slot, n, class_id`` for keys that two or more classes have."""
+    """``group, class_id`` for keys that two or more classes have."""
 
     def index(batches):
         import pandas as pd
 
         for batch in batches:
             keys = chunk_keys(np.frombuffer(b"".join(batch["signature"]), "<u2").reshape(-1, PLACES))
-            yield pd.DataFrame(
-                {
-                    "key": keys.ravel(),
-                    "slot": np.tile(np.arange(PLACES, dtype=np.int32), len(keys)),
-                    "class_id": np.repeat(batch["class_id"].to_numpy(), PLACES),
-                }
-            )
-
-    keys = classes.select("class_id", "signature").mapInPandas(index, "key long, slot int, class_id long")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return keys.join(shared, "key")
-
-
-def _closest_pairs(slot: int, cross: int, left: np.ndarray, right: np.ndarray, ids, parts, first: int, stop: int):
-    """Candidate pairs (indices into ``ids``) that rank from ``first`` to ``stop`` for either member and lie apart.
-
-    Only pairs within the distance limit count, each under the first key that its signatures share.
+            yield pd.DataFrame({"group": keys.ravel(), "class_id": np.repeat(batch["class_id"].to_numpy(), PLACES)})
+
+    keys = classes.select("class_id", "signature").mapInPandas(index, "group long, class_id long")
+    return keys.join(keys.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), "group")
+
+
+def spanning_forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Edges that connect what a symmetric matrix of links connects."""
+    left, edges = np.ones(len(linked), bool), []
+    for root in range(len(linked)):
+        reached = [root] if left[root] else []
+        left[root] = False
+        while reached:
+            node = reached.pop()
+            new = np.flatnonzero(linked[node] & left)
+            left[new] = False
+            edges += [(node, other) for other in new.tolist()]
+            reached += new.tolist()
+    return edges
+
+
+def close_signatures(values: list[bytes]) -> np.ndarray:
+    """Which signatures differ in at most ``MAX_DISTANCE`` places."""
+    signatures = np.frombuffer(b"".join(values), "<u2").reshape(-1, PLACES)
+    differ = np.zeros((len(values), len(values)), np.uint8)
+    for place in signatures.T:
+        differ += place[:, None] != place
+    return differ <= MAX_DISTANCE
+
+
+def alike_sets(sets: list[np.ndarray], min_percent: int, columns: int = 16_384) -> np.ndarray:
+    """Which sets share at least ``min_percent`` of their union, counted exactly by products of 0-1 matrices."""
+    sizes = np.array([len(s) for s in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of two or more sets can be shared.
+    number = np.cumsum(counts > 1) - 1
+    rows, place = rows[counts[place] > 1], number[place[counts[place] > 1]]
+    shared = np.diag(sizes).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    rows, place = rows[order], place[order]
+    off_diagonal = ~np.eye(len(sets), dtype=bool)
+    for first in range(0, int(number[-1]) + 1, columns):
+        part = slice(*np.searchsorted(place, [first, first + columns]))
+        block = np.zeros((len(sets), columns), np.float32)
+        block[rows[part], place[part] - first] = 1
+        shared += np.where(off_diagonal, block @ block.T, 0).astype(np.int64)
+    return 100 * shared >= min_percent * (sizes[:, None] + sizes - shared)
+
+
+def _links_in_groups(members: DataFrame, value: str, block_size: int, compare) -> DataFrame:
+    """Links ``a, b`` that connect the classes of each group as ``compare`` of their values does.
+
+    ``members`` has ``group, n, class_id`` and the value column. Groups of more
+    than ``block_size`` are split by hash, and all pairs of blocks are compared.
     """
-    if (parts == parts[0]).all():
-        return np.empty((0, 2), np.int64)
-    differ = (left[:, None] != right[None]).reshape(len(left), len(right), CHUNKS, CHUNK_PLACES)
-    per_chunk = differ.sum(3, dtype=np.uint8)
-    chunk = slot // CHUNK_PLACES
-    here = (per_chunk[:, :, chunk] <= 1) & (per_chunk[:, :, :chunk] > 1).all(2)
-    here &= differ[:, :, chunk].argmax(2) == slot % CHUNK_PLACES
-    distance = per_chunk.sum(2, dtype=np.int16)
-    here &= distance <= MAX_DISTANCE
-    if not cross:
-        np.fill_diagonal(here, False)
-    distance[~here] = PLACES + 1
-    chosen = np.zeros_like(here)
-    for axis in (0, 1):
-        rank = distance.argsort(axis, kind="stable").argsort(axis, kind="stable")
-        chosen |= (rank >= first) & (rank < stop)
-    a, b = np.nonzero(chosen & here)
-    b = b + cross
-    keep = (parts[a] != parts[b]) & ((a < b) | bool(cross))
-    return np.stack([a[keep], b[keep]], 1)
-
-
-def _candidates(keyed: DataFrame, first: int, stop: int) -> DataFrame:
-    """Pairs ``a, b`` of class ids to confirm in one round, from ``key, slot, n, class_id, part, signature``."""
-
-    def compare(batches):
-        import pandas as pd
 
-        held = None
-        for batch in batches:
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            group = held[["key", "low", "high"]].to_numpy()
-            edges = np.flatnonzero((group[1:] != group[:-1]).any(1)) + 1
-            if len(edges):  # the last group may go on in the next batch
-                yield pairs(held.iloc[: edges[-1]], np.concatenate([[0], edges]))
-                held = held.iloc[edges[-1] :]
-        if held is not None and len(held):
-            yield pairs(held, np.array([0, len(held)]))
-
-    def pairs(rows, edges):
-        signatures = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, PLACES)
-        ids, parts, slots = (rows[c].to_numpy() for c in ("class_id", "part", "slot"))
-        in_high, apart = (rows["block"] == rows["high"]).to_numpy(), (rows["low"] != rows["high"]).to_numpy()
-        found = []
-        for start, end in zip(edges, edges[1:]):
-            if end - start < 2:
-                continue
-            s = signatures[start:end]
-            cross = int(np.count_nonzero(~in_high[start:end])) if apart[start] else 0
-            if apart[start] and cross in (0, end - start):
-                continue
-            left, right = (s[:cross], s[cross:]) if cross else (s, s)
-            found.append(start + _closest_pairs(slots[start], cross, left, right, ids, parts[start:end], first, stop))
-        found = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-        return pd_frame(ids[found[:, 0]], ids[found[:, 1]])
-
-    def pd_frame(a, b):
+    def link(batches):
         import pandas as pd
 
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        def connect(rows):
+            ids, edges = rows[0], spanning_forest(compare(rows[1]))
+            return [(ids[a], ids[b]) for a, b in edges]
 
-    blocks = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
-    blocked = keyed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
-    spread = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "class_id", "part", "slot", "signature",
-    )
-    ordered = spread.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "block", "class_id")
-    return ordered.mapInPandas(compare, "a long, b long")
+        group, held = None, ([], [])
+        for batch in batches:
+            links = []
+            for *key, class_id, content in batch[["group", "low", "high", "class_id", value]].itertuples(index=False):
+                if key != group:
+                    links += connect(held) if len(held[0]) > 1 else []
+                    group, held = key, ([], [])
+                held[0].append(class_id)
+                held[1].append(content)
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        if len(held[0]) > 1:
+            yield pd.DataFrame(connect(held), columns=["a", "b"], dtype="int64")
+
+    blocks = F.ceil(F.col("n") / block_size).cast("int")
+    placed = members.withColumn("blocks", blocks)
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
+    # One block alone, or with each other block: two blocks together also cover the pairs inside them.
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (F.col("blocks") == 1) | (k != F.col("block")))
+    spread = placed.withColumn("other", F.explode(others))
+    spread = spread.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class_id", value)
+    return spread.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInPandas(link, "a long, b long")
 
 
 def _shingle_sets(documents: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
-    """``class_id, shingles`` of the given classes, from the document that stands for each."""
+    """``group, n, class_id, shingles`` of the given classes, from the document that stands for each."""
 
     def build(batches):
         import pandas as pd
@@ -199,13 +196,13 @@ def _shingle_sets(documents: DataFrame, classes: DataFrame, shingle_words: int)
         for batch in batches:
             sets = [shingle_set(text, shingle_words) for text in batch["text"]]
             own = [xxh3_128_digest(s.tobytes()) == d for s, d in zip(sets, batch["digest"])]
-            rows = pd.DataFrame({"class_id": batch["class_id"], "shingles": [s.view(np.int64) for s in sets]})
+            rows = batch[["group", "n", "class_id"]].assign(shingles=[s.view(np.int64) for s in sets])
             yield rows[own]
 
-    stands = classes.select(F.col("doc_id").alias("stand"), "class_id", "digest")
+    stands = classes.select(F.col("doc_id").alias("stand"), "group", "n", "class_id", "digest")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(stands, F.col("doc_id").eqNullSafe(F.col("stand"))).select("class_id", "digest", "text")
-    return texts.mapInPandas(build, "class_id long, shingles array<long>").dropDuplicates(["class_id"])
+    texts = texts.join(stands, F.col("doc_id").eqNullSafe(F.col("stand"))).select("group", "n", "class_id", "digest", "text")
+    return texts.mapInPandas(build, "group long, n long, class_id long, shingles array<long>")
 
 
 def near_duplicate_classes(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -222,27 +219,14 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 5, min_per
     classes = sketches.where("n_shingles > 0").groupBy("digest")
     classes = classes.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     classes = materialise(classes.withColumn("class_id", F.monotonically_increasing_id()), "classes")
-    keys = materialise(_shared_keys(classes), "shared-keys").join(classes.select("class_id", "signature"), "class_id")
-
-    links, parts, sets = None, None, None
-    for first, stop in ROUNDS:
-        if parts is None:
-            keyed = keys.withColumn("part", F.col("class_id"))
-        else:
-            named = parts.select(F.col("node").alias("class_id"), "component")
-            keyed = keys.join(named, "class_id", "left").withColumn("part", F.coalesce("component", "class_id"))
-        pairs = materialise(_candidates(keyed, first, stop), "candidates")
-        if sets is None:
-            # Every class with a candidate at all has its closest one in the first round.
-            paired = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
-            sets = materialise(_shingle_sets(documents, classes.join(paired, "class_id"), shingle_words), "shingle-sets")
-        both = pairs.join(sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("x")), "a")
-        both = both.join(sets.select(F.col("class_id").alias("b"), F.col("shingles").alias("y")), "b")
-        shared = F.size(F.array_intersect("x", "y"))
-        sized = both.select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("sum"))
-        new = materialise(sized.where(100 * F.col("shared") >= min_percent * (F.col("sum") - F.col("shared"))).select("a", "b"), "links")
-        links = new if links is None else links.union(new)
-        parts = connected_components(links)
+    keys = _shared_keys(classes).join(classes.select("class_id", "signature"), "class_id")
+    close = _links_in_groups(keys, "signature", SIGNATURE_BLOCK, close_signatures)
+    families = materialise(connected_components(close), "families")
+    sizes = families.groupBy("component").agg(F.count("*").alias("n"))
+    families = families.join(sizes, "component").select(F.col("component").alias("group"), "n", F.col("node").alias("class_id"))
+    sets = _shingle_sets(documents, classes.join(families, "class_id"), shingle_words)
+    links = _links_in_groups(sets, "shingles", SET_BLOCK, lambda values: alike_sets(values, min_percent))
+    parts = connected_components(links)
 
     named = classes.join(parts.withColumnRenamed("node", "class_id"), "class_id", "left")
     named = named.select("digest", "doc_id", F.coalesce("component", "class_id").alias("component"))
