@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.token_ids import encode_in_blocks
+from reelrank.sources.workspace import materialise
 
 SHARD_TOKENS = 4_000_000
 SHARD_SCHEMA = (
@@ -179,7 +180,9 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                     )
 
     documents = shards.mapInPandas(decode, "partition int, shard int, doc_id long, in_shard long, ids binary")
-    return documents.join(_shard_starts(shards), ["partition", "shard"]).select(
+    # Written, so that Spark knows how small it is and leaves the ids where they are.
+    starts = materialise(_shard_starts(shards), "shard-starts")
+    return documents.join(starts, ["partition", "shard"]).select(
         "doc_id", (F.col("first") + F.col("in_shard")).alias("start"), "ids"
     )
 
