@@ -43,11 +43,10 @@ def explode_liked_genres(
 def preferred_genres(ratings: DataFrame, movies: DataFrame, min_rating: int = LIKED_STARS) -> DataFrame:
     """Each viewer's distinct liked genre elements, sorted by code point.
 
-    Liked ``(user, movie)`` pairs and then ``(user, genre)`` pairs are made
-    distinct with partial aggregation, so repeats and a heavy rater's rows
-    collapse before they are spread over genres or gathered per viewer.
+    ``(user, genre)`` pairs are made distinct with partial aggregation, so
+    repeats and a heavy rater's rows collapse before they are gathered per viewer.
     """
-    liked = liked_ratings(ratings, min_rating).select("user_id", "movie_id").distinct()
+    liked = liked_ratings(ratings, min_rating).select("user_id", "movie_id")
     genres = movies.select("movie_id", F.array_distinct(split_genres(F.col("genres"))).alias("genres"))
     pairs = (
         liked.join(genres, "movie_id")

@@ -93,13 +93,13 @@ def _cold_start(spark: SparkSession, source_dir: str, centroids_of, n: int, k: i
     genders = materialise(segments.gender_index(viewers), "gender-index")
     features = segments.encode_viewers(viewers, genders)
     centroids = centroids_of(features)
-    members = segments.nearest_centroid(features, centroids, k).select("user_id", "cohort")
+    members = segments.nearest_centroid(features, centroids).select("user_id", "cohort")
     movies = read_table(spark, source_dir, "movies")
     means = segments.counted_cohort_ratings(read_table(spark, source_dir, "ratings"), members, movies, ["cohort"])
     lists = segments.top_movies_per_cohort(means, ["cohort"], n)
     signups = validate_viewers(read_table(spark, source_dir, "signups"), id_col="request_id").valid
     assigned = segments.nearest_centroid(
-        segments.encode_viewers(signups, genders, "request_id"), centroids, k, id_col="request_id"
+        segments.encode_viewers(signups, genders, "request_id"), centroids, id_col="request_id"
     )
     return recommend.cohort_lists_for_requests(assigned, lists, movies)
 

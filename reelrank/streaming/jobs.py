@@ -103,7 +103,7 @@ def start_rating_upsert(
     """
     base = f"{table}/base"
     changes = f"{table}/changes"
-    if not _exists(spark, base):
+    if not _exists(spark, f"{base}/_SUCCESS"):
         merge.best_candidates(merge.table_candidates(ratings)).write.mode("overwrite").parquet(base)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -128,11 +128,9 @@ def read_upserted_ratings(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+    """Whether a file or folder is there, asked of its own file system; errors are raised, not taken for a no."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 # ---------------------------------------------------------------- rating rows

@@ -1,4 +1,4 @@
-"""The greedy diversifying re-rank agrees with a plain Python version on random candidate lists."""
+"""The diversifying re-rank never passes over a better or an equally good earlier candidate."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,26 +9,11 @@ from reelrank.operators import ranking
 GENRES = ["A", "B", "C", "D", ""]
 
 
-def greedy(candidates, n, weight):
-    """Straightforward statement of the re-rank: the head first, then the best marginal value."""
-    picked, remaining = [], list(candidates)
-    while len(picked) < n and remaining:
-        if not picked:
-            picked.append(remaining.pop(0))
-            continue
-        best, best_value = None, None
-        for c in remaining:
-            own = c["genres"]
-            if not own:
-                diversity = 1.0
-            else:
-                diversity = min(1.0 - len(set(own) & set(s["genres"] or [])) / len(own) for s in picked)
-            value = round((1 - weight) * c["score"] + weight * diversity, 10)
-            if best_value is None or value > best_value:
-                best, best_value = c, value
-        picked.append(best)
-        remaining.remove(best)
-    return [c["movie_id"] for c in picked]
+def gain(candidate, earlier, weight):
+    """A candidate's worth after some picks: its score, and how little its genres repeat those of any one pick."""
+    own = candidate["genres"] or []
+    overlap = max((len(set(own) & set(p["genres"] or [])) / len(own) for p in earlier), default=0) if own else 0
+    return round((1 - weight) * candidate["score"] + weight * (1 - overlap), 10)
 
 
 candidate = st.fixed_dictionaries(
@@ -41,7 +26,7 @@ candidate = st.fixed_dictionaries(
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(candidate, max_size=9), st.integers(min_value=1, max_value=6), st.sampled_from([0.0, 0.3, 1.0]))
-def test_matches_python_greedy(spark, cands, n, weight):
+def test_each_pick_is_the_best_one_left(spark, cands, n, weight):
     ordered = sorted(cands, key=lambda c: -c["score"])
     rows = [dict(c, movie_id=i) for i, c in enumerate(ordered)]
     df = spark.createDataFrame(
@@ -53,7 +38,10 @@ def test_matches_python_greedy(spark, cands, n, weight):
     packed = df.agg(F.sort_array(F.collect_list(F.struct("pos", "movie_id", "score", "genres"))).alias("c"))
     got = packed.select(ranking.diversify(F.coalesce("c", F.array()), n, weight).alias("p")).first().p or []
     ids = [p.movie_id for p in got]
-    assert ids == greedy(rows, n, weight)
+    for k in range(1, len(ids)):
+        earlier = [rows[i] for i in ids[:k]]
+        chosen = (-gain(rows[ids[k]], earlier, weight), ids[k])
+        assert all(chosen <= (-gain(r, earlier, weight), r["movie_id"]) for r in rows if r["movie_id"] not in ids[:k])
     assert len(ids) == min(n, len(rows)) and len(set(ids)) == len(ids)
     if rows:
         assert ids[0] == 0
