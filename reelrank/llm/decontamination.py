@@ -97,7 +97,7 @@ def _windows(documents: DataFrame, shared: DataFrame) -> DataFrame:
     end of the document without losing similarity; other starts are not needed.
     A document shorter than the item is one window.
     """
-    words = documents.select("doc_id", _row_key(), plain_words(whole_text()).alias("words")).distinct()
+    words = documents.select("doc_id", _row_key(), plain_words(whole_text()).alias("words"))
     rows = words.join(shared, "row_key")
     n_shingles = F.col("size") - (SHINGLE_WORDS - 1)
     need = F.ceil(n_shingles * (2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-9).cast("int")
@@ -121,7 +121,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     The similarity is the weighted Jaccard index of five-word shingles, each
     weighing as often as it occurs, between the item and the best window of its
     length; ``start`` is that window's first word. Pairs below 0.8 are left out,
-    and so are documents and items of fewer than five words. Null texts are
+    and so are documents and items of fewer than five words and items without an id. Null texts are
     empty, repeated rows count once, and other columns are ignored.
     """
     items = materialise(benchmark_items(benchmark), "benchmark-items")
@@ -132,14 +132,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return F.explode(F.array(*[F.struct(F.lit(k).alias("block"), b.alias("bits")) for k in range(BLOCKS) for b in blocks(_block(value, k))]))
 
     index = items.select(
-        "item_id", "size", F.col("shingles").alias("item_shingles"), F.col("fingerprint").alias("item_fingerprint"),
+        "item_id", "size", F.col("fingerprint").alias("item_fingerprint"),
         spelled(F.col("fingerprint"), lambda bits: [bits.bitwiseXOR(F.lit(e).cast("bigint")) for e in _ERRORS]).alias("entry"),
     ).select("*", "entry.*").drop("entry")
+    index = materialise(index, "fingerprint-index")  # many entries to an item: Spark should see their real size
     probes = windows.select("*", spelled(F.col("fingerprint"), lambda bits: [bits]).alias("entry")).select("*", "entry.*").drop("entry")
     differ = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     # A pair can meet in several blocks; the first of them reports it.
     first = F.coalesce(*[F.when(F.bit_count(_block(differ, k)) <= RADIUS // BLOCKS, F.lit(k)) for k in range(BLOCKS)])
     near = probes.join(index, ["size", "block", "bits"]).where((F.bit_count(differ) <= RADIUS) & (F.col("block") == first))
+    near = near.join(
+        items.select("item_id", F.col("fingerprint").alias("item_fingerprint"), F.col("shingles").alias("item_shingles")),
+        ["item_id", "item_fingerprint"],
+    )
     both = F.size(F.array_intersect(numbered(F.col("shingles")), numbered(F.col("item_shingles"))))
     similarity = let(both, lambda n: n / (F.size("shingles") + F.size("item_shingles") - n))
     scored = near.select("doc_id", "item_id", "start", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
