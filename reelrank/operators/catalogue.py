@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import split_genres, title_key
+from reelrank.functions.quality import valid_rating_row
+from reelrank.functions.timecols import epoch_to_timestamp
 from reelrank.operators.ranking import ordered_sequence
-from reelrank.operators.sizing import attach_single_row, broadcast_if_bounded
+from reelrank.operators.sizing import attach_single_row
 
 
 def item_popularity(ratings: DataFrame) -> DataFrame:
@@ -47,28 +49,27 @@ def assign_new_title_ids(movies: DataFrame, new_titles: DataFrame) -> DataFrame:
     )
 
 
+def _genre_lists(table: DataFrame, key: str, name: str) -> DataFrame:
+    """The distinct genres of each id in order of first appearance; rows that share an id are put together."""
+    placed = table.select(key, F.posexplode(split_genres(F.col("genres"))).alias("pos", "genre"))
+    first = placed.groupBy(key, "genre").agg(F.min("pos").alias("pos"))
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "genre")))
+    return first.groupBy(key).agg(F.transform(in_order, lambda s: s["genre"]).alias(name))
+
+
 def shared_genre_titles(movies: DataFrame, new_titles: DataFrame) -> DataFrame:
     """Catalogue movies sharing a genre with each new title, and the genres shared.
 
-    Both sides are exploded to distinct ``(id, genre)`` pairs and equi-joined on
-    the genre, so only matching pairs are formed. ``common_genres`` keeps the
-    order of first appearance in the movie's list.
+    Both sides carry their lists through an equi-join on single genres. A pair
+    that meets on several genres is kept where the first of them matched, so
+    the matches are never shuffled. ``common_genres`` keeps the order of first
+    appearance in the movie's list.
     """
-    movie_genres = movies.select(
-        "movie_id", F.posexplode(split_genres(F.col("genres"))).alias("pos", "genre")
-    )
-    movie_first = movie_genres.groupBy("movie_id", "genre").agg(F.min("pos").alias("pos"))
-    title_genres = new_titles.select(
-        "request_id", F.explode(split_genres(F.col("genres"))).alias("genre")
-    ).distinct()
-    # A genre is a hot key (a few genres cover most movies): copy the small
-    # request side to the movies instead of shuffling both by genre.
-    matches = movie_first.join(broadcast_if_bounded(title_genres), "genre")
-    return matches.groupBy("request_id", "movie_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", "genre"))), lambda s: s["genre"]
-        ).alias("common_genres")
-    )
+    own = _genre_lists(movies, "movie_id", "own").select("*", F.explode("own").alias("genre"))
+    wanted = _genre_lists(new_titles, "request_id", "wanted").select("*", F.explode("wanted").alias("genre"))
+    common = F.array_intersect("own", "wanted")
+    matches = own.join(wanted, "genre").select("request_id", "movie_id", "genre", common.alias("common_genres"))
+    return matches.where(F.col("genre") == F.get("common_genres", F.lit(0))).drop("genre")
 
 
 def catalogue_duplicates(movies: DataFrame) -> DataFrame:
@@ -84,3 +85,36 @@ def catalogue_duplicates(movies: DataFrame) -> DataFrame:
         )
         .where(F.col("num_movies") >= 2)
     )
+
+
+def replaced_movie_ids(movies: DataFrame) -> DataFrame:
+    """``movie_id, kept_id`` for every catalogue entry that duplicates one with a smaller id.
+
+    Duplicates have the same normalised title and the same genres text. An id
+    that is repeated under several titles goes to the smallest id of its groups.
+    """
+    keyed = movies.select(title_key(F.col("title")).alias("title_key"), "genres", "movie_id")
+    kept = keyed.groupBy(F.col("title_key").alias("key"), F.col("genres").alias("key_genres"))
+    kept = kept.agg(F.min("movie_id").alias("kept_id"))
+    same = keyed["title_key"].eqNullSafe(kept["key"]) & keyed["genres"].eqNullSafe(kept["key_genres"])
+    pairs = keyed.join(kept, same).where("movie_id != kept_id")
+    return pairs.groupBy("movie_id").agg(F.min("kept_id").alias("kept_id"))
+
+
+def ratings_of_kept_movies(ratings: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The latest valid rating per viewer and movie after duplicates were folded into the movies kept.
+
+    Ties go to the later arrival, the higher rating and the smaller original
+    id, which ``rated_movie_id`` holds.
+    """
+    valid = ratings.where(valid_rating_row(F.col("rating"), F.col("rated_at"))).join(replaced, "movie_id", "left")
+    order = F.struct("rated_at", "received_at", "rating", (-F.col("movie_id")).alias("minus_id"))
+    latest = valid.groupBy("user_id", F.coalesce("kept_id", "movie_id").alias("kept")).agg(F.max(order).alias("w"))
+    return latest.select(
+        "user_id",
+        F.col("kept").alias("movie_id"),
+        "w.rating",
+        epoch_to_timestamp(F.col("w.rated_at")).alias("rated_at"),
+        "w.received_at",
+        (-F.col("w.minus_id")).alias("rated_movie_id"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.genres import release_year, split_genres
 from reelrank.functions.quality import LIKED_STARS, valid_rating_row
 from reelrank.functions.timecols import epoch_to_timestamp
-from reelrank.operators.sizing import broadcast_if_bounded
+from reelrank.sources.workspace import materialise
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
 
@@ -87,8 +87,8 @@ def orphan_ratings(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) ->
     )
     flagged = (
         ratings.select(*RATING_COLUMNS)
-        .join(broadcast_if_bounded(missing_users), "user_id", "left")
-        .join(broadcast_if_bounded(missing_movies), "movie_id", "left")
+        .join(materialise(missing_users, "unknown-users"), "user_id", "left")
+        .join(materialise(missing_movies, "unknown-movies"), "movie_id", "left")
         .select(
             *RATING_COLUMNS,
             F.coalesce("unknown_user", F.lit(False)).alias("unknown_user"),

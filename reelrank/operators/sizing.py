@@ -1,23 +1,8 @@
-"""Broadcast decisions backed by a measured size."""
+"""One-row results attached to every row of a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a request-side table may have and still be copied to every executor.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to the planner.
-
-    The count is one cheap job over an input that is expected to be small;
-    beyond the bound the join falls back to a shuffle join, which adaptive
-    execution can still split when keys are skewed.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate (such as a packed centroid list) to every row.

@@ -6,7 +6,7 @@ from reelrank.operators import catalogue as ops
 from reelrank.operators import patterns
 from reelrank.sources import ingest
 from reelrank.sources.tables import read_table
-from reelrank.sources.workspace import fresh_dir
+from reelrank.sources.workspace import fresh_dir, materialise
 
 
 def ingest_movie_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,6 +46,18 @@ def catalogue_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.catalogue_duplicates(read_table(spark, source_dir, "movies"))
 
 
+def merge_duplicate_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fold duplicate catalogue entries into one movie each and move their ratings to it.
+
+    Writes the merged catalogue, the replaced ids with the id kept for each, and
+    the merged ratings, which it returns.
+    """
+    movies = read_table(spark, source_dir, "movies")
+    replaced = materialise(ops.replaced_movie_ids(movies), "replaced-movie-ids")
+    materialise(movies.join(replaced, "movie_id", "left_anti").select(*movies.columns), "merged-catalogue")
+    return materialise(ops.ratings_of_kept_movies(read_table(spark, source_dir, "ratings"), replaced), "merged-ratings")
+
+
 def frequent_genre_sets(
     spark: SparkSession, source_dir: str, min_ratings: int = 50, min_support: float = 0.05
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import release_year
 from reelrank.functions.vectors import cosine
-from reelrank.operators import catalogue, embeddings, history, ranking, recommend, segments
+from reelrank.operators import catalogue, embeddings, history, ranking, recommend, segments, similarity
 from reelrank.sources import schemas
 
 USERS = [
@@ -177,7 +177,8 @@ def test_audience_in_several_slices_equals_one_pass(spark, tables, item_vectors,
         [(i, [float(i % 3), float(i % 2)]) for i in range(1, 8)], "request_id long, embedding array<double>"
     )
     one = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
-    monkeypatch.setattr(recommend, "TITLES_PER_PASS", 3)
+    monkeypatch.setattr(similarity, "QUERY_BLOCK", 3)
+    monkeypatch.setattr(similarity, "ITEM_BLOCK", 1)
     sliced = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
     assert sliced == one and len(one) == 14
 
@@ -196,6 +197,6 @@ def test_audience_title_blocks_change_nothing(spark, tables, item_vectors, monke
         [(i, [float(i % 5), float(i % 4)]) for i in range(1, 12)], "request_id long, embedding array<double>"
     )
     whole = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
-    monkeypatch.setattr(recommend, "TITLE_BLOCK", 4)
+    monkeypatch.setattr(similarity, "PRODUCT_COLUMNS", 4)
     blocked = sorted(map(tuple, recommend.closest_viewers(profiles, titles, 2).collect()))
     assert blocked == whole and len(whole) == 22
