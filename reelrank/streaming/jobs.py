@@ -28,8 +28,11 @@ from reelrank.streaming.changelog import read_appended, read_latest, write_batch
 # Ratings may arrive this long after they were made; a day stays open that long.
 LATENESS = "31 days"
 
+# Landed files that one micro-batch takes at most; the rest wait for the next one.
+FILES_PER_BATCH = 1000
 
-def rating_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+
+def rating_line_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rating text lines from files landing in ``landing``, oldest file first, whole files per batch."""
     return (
         spark.readStream.schema(schemas.RATING_LINES)
@@ -39,7 +42,15 @@ def rating_line_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
-def rating_row_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def rating_text_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Lines of plain text files landing in ``landing``; ``line_no`` is null, as a stream does not number lines."""
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing)
+    return lines.select(
+        F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
+    )
+
+
+def rating_row_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rating rows from files landing in ``landing``, in arrival order."""
     return (
         spark.readStream.schema(schemas.RATINGS)
@@ -68,7 +79,7 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, output_mode: str, available
 
 def start_rating_file_ingest(
     spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ) -> StreamingQuery:
     """Validate landing rating files and append valid rows and quarantined lines, exactly once."""
 
@@ -82,6 +93,20 @@ def start_rating_file_ingest(
     return _start(rating_line_stream(spark, landing, files_per_batch), write, checkpoint, "append", available_now)
 
 
+def start_rating_text_ingest(
+    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
+) -> StreamingQuery:
+    """Validate plain rating text files as they land and append valid rows and quarantined lines, exactly once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_rating_lines(batch)
+        write_batch(checked.valid.drop("line_no"), table, batch_id)
+        write_batch(checked.quarantine.drop("line_no"), quarantine, batch_id)
+
+    return _start(rating_text_stream(spark, landing, files_per_batch), write, checkpoint, "append", available_now)
+
+
 def read_ingested_ratings(spark: SparkSession, table: str) -> DataFrame:
     """Every valid line ingested so far."""
     return read_appended(spark, table)
@@ -92,7 +117,7 @@ def read_ingested_ratings(spark: SparkSession, table: str) -> DataFrame:
 
 def start_rating_upsert(
     spark: SparkSession, ratings: DataFrame, landing: str, table: str, quarantine: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ) -> StreamingQuery:
     """Merge landing rating files into the rating table, keeping the latest rating per pair.
 
@@ -138,37 +163,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def start_daily_movie_counts(
     spark: SparkSession, landing: str, table: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ) -> StreamingQuery:
     """Valid ratings per movie and UTC day of rating, open for late rows up to ``LATENESS``.
 
-    Event time is ``rated_at``; the watermark trails the latest rating time by
-    the allowance, so a day's state is dropped only once no row for it can
-    still arrive. Every batch records the new totals of the days it changed.
+    Event time is when the rating was made or when it arrived, whichever is
+    earlier, so a rating dated in the future cannot close days that are still
+    open. Its watermark trails by the allowance. Every batch records the new
+    totals of the groups it changed; a day can have several, one per day of
+    event time.
     """
     rows = rating_row_stream(spark, landing, files_per_batch)
-    valid = rows.where(valid_rating_row(F.col("rating"), F.col("rated_at"))).withColumn(
-        "event_time", epoch_to_timestamp(F.col("rated_at"))
+    rated_at = epoch_to_timestamp(F.col("rated_at"))
+    valid = rows.where(valid_rating_row(F.col("rating"), F.col("rated_at"))).select(
+        "movie_id", "rating", utc_day_of_timestamp(rated_at).alias("day"),
+        F.least(rated_at, F.col("received_at")).alias("event_time"),
     )
     counts = (
         valid.withWatermark("event_time", LATENESS)
-        .groupBy(F.window("event_time", "1 day").alias("w"), "movie_id")
+        .groupBy(F.window("event_time", "1 day").alias("w"), "day", "movie_id")
         .agg(F.count(F.lit(1)).alias("num_ratings"), F.sum("rating").alias("stars"))
-        .select(utc_day_of_timestamp(F.col("w.start")).alias("day"), "movie_id", "num_ratings", "stars")
+        .select(F.col("w.start").alias("event_day"), "day", "movie_id", "num_ratings", "stars")
     )
     return _start(counts, lambda b, i: write_batch(b, table, i), checkpoint, "update", available_now)
 
 
 def read_daily_movie_counts(spark: SparkSession, table: str) -> DataFrame:
-    latest = read_latest(spark, table, ["day", "movie_id"])
-    return latest.select(
-        "day", "movie_id", "num_ratings", (F.col("stars") / F.col("num_ratings")).alias("mean_rating")
-    )
+    latest = read_latest(spark, table, ["event_day", "day", "movie_id"])
+    total = F.sum("num_ratings")
+    return latest.groupBy("day", "movie_id").agg(total.alias("num_ratings"), (F.sum("stars") / total).alias("mean_rating"))
 
 
 def start_running_movie_stats(
     spark: SparkSession, landing: str, table: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ) -> StreamingQuery:
     """Running count, mean and latest arrival of in-scale ratings per movie, updated per batch."""
     rows = rating_row_stream(spark, landing, files_per_batch)
@@ -196,7 +224,7 @@ def read_running_movie_stats(spark: SparkSession, table: str) -> DataFrame:
 
 def start_preferred_genres(
     spark: SparkSession, movies: DataFrame, landing: str, table: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True, min_rating: int = LIKED_STARS,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True, min_rating: int = LIKED_STARS,
 ) -> StreamingQuery:
     """Each viewer's set of liked genre elements, kept as de-duplicated (viewer, genre) state."""
     rows = rating_row_stream(spark, landing, files_per_batch)
@@ -217,7 +245,7 @@ def read_preferred_genres(spark: SparkSession, table: str) -> DataFrame:
 
 def start_taste_profiles(
     spark: SparkSession, movies: DataFrame, vocabulary: DataFrame, landing: str, table: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ) -> StreamingQuery:
     """Running per-viewer sums behind the taste profile on the genre-vocabulary basis.
 

@@ -162,3 +162,40 @@ def test_row_streams_equal_batch_results(spark, folder):
     assert set(taste) == set(batch)
     for user, profile in batch.items():
         assert taste[user] == pytest.approx(profile)
+
+
+def test_text_files_land_once_with_their_bad_lines_set_aside(spark, folder):
+    def run():
+        jobs.start_rating_text_ingest(
+            spark, f"{folder}/landing", f"{folder}/table", f"{folder}/quarantine", f"{folder}/checkpoint"
+        ).awaitTermination()
+
+    os.makedirs(f"{folder}/landing")
+    # Lines made up for the test: a repeat, a carriage return inside a line, and two that are no ratings.
+    with open(f"{folder}/landing/a.dat", "w", newline="") as file:
+        file.write("1::10::5::1600000000\n1::10::5::1600000000\n2::10::4::1600000000\r3::11::1::1600000000\r\nbroken\n")
+    run()
+    with open(f"{folder}/landing/b.dat", "w") as file:
+        file.write("4::12::9::1600000000\n5::12::3::1600000000\n")
+    run()
+    run()
+    rows = jobs.read_ingested_ratings(spark, f"{folder}/table")
+    assert rows.columns == ["file_name", "user_id", "movie_id", "rating", "rated_at"]
+    assert sorted((r.file_name, r.user_id) for r in rows.collect()) == [
+        ("a.dat", 1), ("a.dat", 1), ("a.dat", 2), ("a.dat", 3), ("b.dat", 5)
+    ]
+    bad = jobs.read_ingested_ratings(spark, f"{folder}/quarantine").collect()
+    assert sorted((r.file_name, r.line, r.reason) for r in bad) == [
+        ("a.dat", "broken", "wrong_field_count"), ("b.dat", "4::12::9::1600000000", "rating_out_of_scale")
+    ]
+
+
+def test_a_rating_dated_in_the_future_closes_no_day(spark, folder):
+    day = 1_600_000_000
+    drops = [[(1, 10, 5, day, day), (2, 10, 5, day + 200_000_000, day)], [(3, 10, 3, day, day + 60)], [(4, 10, 1, day, day + 90)]]
+    for k, rows in enumerate(drops):
+        landed = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long, r long")
+        landed.withColumn("received_at", F.timestamp_seconds("r")).drop("r").write.parquet(f"{folder}/landing/{k}")
+        jobs.start_daily_movie_counts(spark, f"{folder}/landing", f"{folder}/daily", f"{folder}/checkpoint").awaitTermination()
+    counts = jobs.read_daily_movie_counts(spark, f"{folder}/daily").orderBy("day").collect()
+    assert [(r.num_ratings, r.mean_rating) for r in counts] == [(3, 3.0), (1, 5.0)]
