@@ -11,6 +11,10 @@ VOCABULARY = "byte_bpe_50k.json"
 
 # A space between white space and white space (or the end) belongs to a longer run that must stay whole.
 _LONG_RUN = re.compile(r"\s (?!\S)")
+# How byte-level vocabularies write the space byte.
+SPACE = "\u0120"
+# Words without white space inside are encoded so many at a time, as one text.
+_WORDS_PER_TEXT = 2000
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 
 
@@ -33,6 +37,9 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab()
+        self._starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._starts_with_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self._max_words = max_words
         self._known: dict = {}
 
@@ -46,6 +53,16 @@ class WordEncoder:
         words[0] = (words[0],)
         return words
 
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode words joined by spaces; a word's ids begin where a token starts with a space."""
+        parts = [words[k : k + _WORDS_PER_TEXT] for k in range(0, len(words), _WORDS_PER_TEXT)]
+        texts = [" " + " ".join(part) for part in parts]
+        for part, encoded in zip(parts, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            cuts = [*(4 * np.flatnonzero(self._starts_with_space[ids])).tolist(), 4 * len(ids)]
+            ids = ids.tobytes()
+            self._known.update((word, ids[start:stop]) for word, start, stop in zip(part, cuts[:-1], cuts[1:], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, four to an id."""
         split = [self._words(text) for text in texts]
@@ -53,9 +70,11 @@ class WordEncoder:
         if len(self._known) + len(new) > self._max_words:
             self._known = {}
             new = set(chain.from_iterable(split))
-        new = list(new)
-        strings = [word[0] if isinstance(word, tuple) else " " + word for word in new]
-        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
+        plain = [word for word in new if isinstance(word, str) and word.split() == [word]]
+        self._learn_plain(plain)
+        other = list(new.difference(plain))
+        strings = [word[0] if isinstance(word, tuple) else " " + word for word in other]
+        for word, encoded in zip(other, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
             self._known[word] = np.array(encoded.ids, "<u4").tobytes()
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
