@@ -26,8 +26,3 @@ def title_key(title: Column) -> Column:
     """A title with outer white space removed and inner runs of it collapsed to one space."""
     trimmed = F.regexp_replace(title, r"^\s+|\s+$", "")
     return F.regexp_replace(trimmed, r"\s+", " ")
-
-
-def distinct_genres(genres: Column) -> Column:
-    """The distinct elements of a genre list, in order of first appearance."""
-    return F.array_distinct(genres)
