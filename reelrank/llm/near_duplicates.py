@@ -106,16 +106,15 @@ def _shared_keys(classes: DataFrame) -> DataFrame:
 
 
 def spanning_forest(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Edges that connect what a symmetric matrix of links connects."""
+    """Edges that connect what a symmetric matrix of links connects: from the first node of each part to its others."""
     left, edges = np.ones(len(linked), bool), []
     for root in range(len(linked)):
         reached = [root] if left[root] else []
         left[root] = False
         while reached:
-            node = reached.pop()
-            new = np.flatnonzero(linked[node] & left)
+            new = np.flatnonzero(linked[reached.pop()] & left)
             left[new] = False
-            edges += [(node, other) for other in new.tolist()]
+            edges += [(root, other) for other in new.tolist()]
             reached += new.tolist()
     return edges
 
@@ -183,7 +182,9 @@ def _links_in_groups(members: DataFrame, value: str, block_size: int, compare) -
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (F.col("blocks") == 1) | (k != F.col("block")))
     spread = placed.withColumn("other", F.explode(others))
     spread = spread.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class_id", value)
-    return spread.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInPandas(link, "a long, b long")
+    # In order of class_id, the smallest class of a part is its root in every block, so few steps are left to join them.
+    spread = spread.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "class_id")
+    return spread.mapInPandas(link, "a long, b long")
 
 
 def _shingle_sets(documents: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
