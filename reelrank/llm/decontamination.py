@@ -128,15 +128,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = materialise(_shared_positions(documents, items), "shared-positions")
     windows = _windows(documents, shared).withColumn("fingerprint", fingerprint(F.col("shingles")))
 
-    def spelled(value, blocks):
-        return F.explode(F.array(*[F.struct(F.lit(k).alias("block"), b.alias("bits")) for k in range(BLOCKS) for b in blocks(_block(value, k))]))
-
-    index = items.select(
-        "item_id", "size", F.col("fingerprint").alias("item_fingerprint"),
-        spelled(F.col("fingerprint"), lambda bits: [bits.bitwiseXOR(F.lit(e).cast("bigint")) for e in _ERRORS]).alias("entry"),
-    ).select("*", "entry.*").drop("entry")
+    def with_blocks(rows):
+        blocks = F.array(*[F.struct(F.lit(k).alias("block"), _block(F.col("fingerprint"), k).alias("bits")) for k in range(BLOCKS)])
+        return rows.select("*", F.inline(blocks))
+
+    errors = F.lit(_ERRORS).cast("array<bigint>")
+    index = with_blocks(items.select("item_id", "size", "fingerprint")).select(
+        "item_id", "size", F.col("fingerprint").alias("item_fingerprint"), "block",
+        F.explode(F.transform(errors, lambda e: e.bitwiseXOR(F.col("bits")))).alias("bits"),
+    )
     index = materialise(index, "fingerprint-index")  # many entries to an item: Spark should see their real size
-    probes = windows.select("*", spelled(F.col("fingerprint"), lambda bits: [bits]).alias("entry")).select("*", "entry.*").drop("entry")
+    probes = with_blocks(windows)
     differ = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     # A pair can meet in several blocks; the first of them reports it.
     first = F.coalesce(*[F.when(F.bit_count(_block(differ, k)) <= RADIUS // BLOCKS, F.lit(k)) for k in range(BLOCKS)])
