@@ -62,7 +62,7 @@ def row_key() -> Column:
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
-    """Each document's distinct lines: ``row_key, host, content, line, n_words``.
+    """Each document's distinct lines: ``row_key, host, content, line, n_words, n_chars``.
 
     Lines are compared in lower case, with digits alike and white space joined.
     """
@@ -73,7 +73,9 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
     entries = F.transform(
         F.filter(F.transform(lines, normal), lambda line: line != ""),
-        lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("n_words")),
+        lambda line: F.struct(
+            F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("n_words"), F.length(line).alias("n_chars")
+        ),
     )
     return documents.select(
         row_key().alias("row_key"),
@@ -83,17 +85,14 @@ def document_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(lines: DataFrame, max_documents: int = 20, max_share: float = 0.02) -> DataFrame:
-    """Lines ``host, line`` that pass both limits: a number of documents of their host, and a share of them.
+def frequent_lines(lines: DataFrame, max_documents: int = 20, min_chars: int = 15) -> DataFrame:
+    """Lines ``host, line`` in more than ``max_documents`` documents of their host, however many the host has.
 
     Documents with the same text count once, so copies do not make their own lines frequent.
+    Lines of fewer than ``min_chars`` characters are left out, as they repeat by chance.
     """
-    n = F.count_distinct("content").alias("n")
-    size = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    counted = lines.groupBy("host", "line").agg(n).where(F.col("n") > max_documents)
-    # One row per host.
-    same = counted["host"].eqNullSafe(size["host"])
-    return counted.join(size, same).where(F.col("n") > max_share * F.col("host_documents")).select(counted["host"], "line")
+    counted = lines.where(F.col("n_chars") >= min_chars).groupBy("host", "line").agg(F.count_distinct("content").alias("n"))
+    return counted.where(F.col("n") > max_documents).select("host", "line")
 
 
 def depleted_documents(documents: DataFrame, min_left: float = 0.3, **limits) -> DataFrame:
