@@ -15,10 +15,22 @@ from reelrank.sources.workspace import materialise
 MIN_QUALITY = 0.3
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``rejected``."""
-    rejected = materialise(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, document``: each row under a number of its own, as ids can be missing or repeated.
+
+    The table is written, because the numbers would change if they were computed again.
+    """
+    return materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the number as ``doc_id``."""
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of numbered rows whose ``row`` is not among ``rejected``."""
+    return rows.join(materialise(rejected.select("row"), "rejected"), "row", "left_anti").select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +41,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows that share an id stay together."""
-    return _without(docs, near_duplicates.near_duplicate_classes(docs).where(~F.col("kept")))
+    """Keep one row of each group of near duplicates: one with the smallest id, or without an id if none has any."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicate_classes(_texts(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    groups = materialise(groups.join(rows.select("row", F.col("document.doc_id").alias("id")), "row"), "groups")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.row")
+    return _without(rows, groups.join(kept, "row", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _numbered(docs)
+    leaks = decontamination.find_leaks(_texts(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(rows, leaks.select(F.col("doc_id").alias("row")).distinct())
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
