@@ -1,9 +1,10 @@
 """Near-duplicate documents by MinHash signatures, searched through a multi-index Hamming join.
 
-A signature is cut into chunks. If two signatures differ in at most
-``MAX_DISTANCE`` places, some chunk differs in at most one, so keys that leave
-out one place of a chunk at a time bring every such pair together. Candidates
-are confirmed on their full shingle sets.
+A signature is cut into 8 chunks. If two signatures differ in at most 15
+places, some chunk differs in at most one, so keys that leave out one place of
+a chunk at a time bring every such pair together, and most pairs that differ
+in more. Those that share a key and differ in at most ``MAX_DISTANCE`` places
+are candidates, to be confirmed on their full shingle sets.
 
 Documents with equal sets form a class and are compared as one. Classes whose
 signatures are close, directly or through others, form a family, and a link can
@@ -21,7 +22,8 @@ from reelrank.sources.workspace import materialise
 
 CHUNKS, CHUNK_PLACES = 8, 5
 PLACES = CHUNKS * CHUNK_PLACES
-MAX_DISTANCE = 2 * CHUNKS - 1
+# Signatures of two texts of similarity 0.8 differ in 8 places on average, and in more than 20 once in 200,000 pairs.
+MAX_DISTANCE = 20
 # Large groups are compared two blocks at a time: so many signatures, or shingle sets, make a block.
 SIGNATURE_BLOCK, SET_BLOCK = 4000, 300
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 from reelrank.llm.components import connected_components
 from reelrank.llm.decontamination import find_leaks
-from reelrank.llm.near_duplicates import near_duplicate_classes
+from reelrank.llm.near_duplicates import near_duplicate_classes, shingle_set, signature
 
 
 def text_of(rng, n):
@@ -60,6 +60,20 @@ def test_components_equal_those_of_all_pairs(spark, documents, stored):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+def test_alike_texts_with_distant_signatures_are_linked(spark, documents):
+    rng = random.Random(3)
+    rows = []
+    while len(rows) < 10:
+        words = text_of(rng, 204)
+        # 178 of 222 shingles are shared, just over 80%.
+        pair = [" ".join(words), " ".join(words[:-18] + [f"e{rng.randrange(10**6)}" for _ in range(18)])]
+        first, second = (signature(shingle_set(text, 5)) for text in pair)
+        if 16 <= (first != second).sum() <= 18:
+            rows += [(len(rows), pair[0]), (len(rows) + 1, pair[1])]
+    got = {r.doc_id: r.component_id for r in near_duplicate_classes(documents(rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(10)}
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, documents):
     rows = [(None, "a b c d"), (5, "a b c d"), (5, "a b c d"), (7, None)]
     got = sorted(((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicate_classes(documents(rows)).collect()))
