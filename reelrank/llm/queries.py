@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, line_frequency, near_duplicates, packing, quality_rules, secret_scan, token_store, url_filter
+from reelrank.llm import (
+    decontamination,
+    language_id,
+    line_frequency,
+    near_duplicates,
+    packing,
+    quality_rules,
+    secret_scan,
+    token_store,
+    url_filter,
+)
 from reelrank.llm.token_ids import vocabulary_file
 from reelrank.sources.workspace import fresh_dir, materialise
 
@@ -77,3 +87,12 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     model = quality_rules.fit_on_labels(documents, _table(spark, source_dir, "labels"))
     scored = quality_rules.score_documents(documents, model, ["doc_id"])
     return scored.select("doc_id", quality_rules.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the languages of those outside the held-out third."""
+    documents = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit_languages(documents.where(~held_out))
+    predicted = language_id.predict_languages(documents, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
