@@ -1,8 +1,10 @@
 """Where jobs write their tables: the shared folder the cluster names for checkpoints."""
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,3 +49,32 @@ def materialise(df, label: str):
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def fingerprint(df: DataFrame, *settings) -> str:
+    """A name for the state of a table's files (paths, sizes and times of change) together with some settings."""
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    parts = [repr(settings)]
+    for file in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
+
+def saved(spark: SparkSession, name: str, build: Callable[[str], None]) -> str:
+    """The folder ``name`` under the shared root, built on first use.
+
+    ``build`` writes to a new folder, which then takes the name by a rename: a run
+    that dies leaves nothing behind under that name.
+    """
+    path = f"{shared_root(spark)}/reelrank/{name}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        building = fresh_dir(spark, "building")
+        build(building)
+        store.mkdirs(folder.getParent())
+        if not store.exists(folder) and not store.rename(spark._jvm.org.apache.hadoop.fs.Path(building), folder):
+            raise OSError(f"{building} could not be renamed to {path}")
+    return path
