@@ -6,6 +6,7 @@ differ little in at least one block, so an index of each item's blocks with all
 small errors spelled out finds every such pair by equality.
 """
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ MIN_SIMILARITY = 0.8
 # Two texts of similarity 0.8 differ in about 10 of 64 bits, with a deviation below 3; 23 is over four deviations away.
 RADIUS, BLOCKS = 23, 8
 _WIDTH = 64 // BLOCKS
+# Distinct item shingles that are broadcast at once, about 50 bytes each.
+BROADCAST_SHINGLES = 1_000_000
 _ERRORS = [
     sum(1 << bit for bit in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(_WIDTH), n)
 ]
@@ -71,45 +74,55 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     return rows.withColumn("fingerprint", fingerprint(F.col("shingles")))
 
 
-def _row_key() -> Column:
-    return F.xxhash64("doc_id", "text").alias("row_key")
+def _stretches(documents: DataFrame, items: DataFrame, longest: int) -> DataFrame:
+    """Parts of documents around places where a shingle of some item starts.
 
-
-def _shared_positions(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Word positions of each document where a shingle of some item starts, by that item's size.
-
-    All other positions have nothing in common with the benchmark, so every
-    window worth a fingerprint shows up here.
+    ``doc_id, n_words, size, first, words, places``: ``words`` are up to
+    ``2 * longest`` words from place ``first`` on, and ``places`` are the shared
+    ones among them, by the size of the item. Everything else has nothing in common with the
+    benchmark and stays where it is: only these short parts are moved.
     """
     known = items.select("size", F.explode("shingles").alias("shingle"))
     known = known.select(F.xxhash64(F.split("shingle", " ")).alias("hash"), "size").distinct()
-    known = materialise(known, "benchmark-shingles")  # written, so that Spark joins it by its real size
-    words = documents.select(_row_key(), plain_words(whole_text()).alias("words"))
+    known = materialise(known, "benchmark-shingles")
+    # One-element generators keep the optimizer from copying these costly expressions into filters.
+    words = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.explode(F.array(plain_words(whole_text()))).alias("words"))
     hashes = _shingles(F.col("words"), lambda *w: F.xxhash64(F.array(*w)))
-    places = words.select("row_key", F.posexplode(hashes).alias("place", "hash"))
-    return places.join(known, "hash").groupBy("row_key", "size").agg(F.sort_array(F.collect_set("place")).alias("places"))
-
-
-def _windows(documents: DataFrame, shared: DataFrame) -> DataFrame:
+    # Worked out before they are exploded: then the words beside them are copied only for places that are shared.
+    hashed = words.select("*", F.explode(F.array(hashes)).alias("hashes"))
+    places = hashed.select("doc_id", "row_key", "words", F.posexplode("hashes").alias("place", "hash"))
+    # The benchmark goes to the documents, in so many turns that each broadcast is bounded.
+    turns = max(1, -(-known.count() // BROADCAST_SHINGLES))
+    shared = [places.join(F.broadcast(known.where(F.pmod("hash", F.lit(turns)) == turn)), "hash") for turn in range(turns)]
+    part = F.floor(F.col("place") / longest).cast("int")
+    parts = F.explode(F.array_distinct(F.array(part, F.greatest(part - 1, F.lit(0))))).alias("part")
+    near = reduce(DataFrame.union, shared).select("doc_id", "row_key", "size", "place", "words", parts)
+    first = F.col("part") * longest
+    near = near.select("doc_id", "row_key", "size", "place", F.size("words").alias("n_words"), first.alias("first"), F.slice("words", first + 1, 2 * longest).alias("words"))
+    whole = [F.first(column).alias(column) for column in ("doc_id", "n_words", "words")]
+    return near.groupBy("row_key", "size", "first").agg(*whole, F.sort_array(F.collect_set("place")).alias("places"))
+
+
+def _windows(stretches: DataFrame, longest: int) -> DataFrame:
     """Item-sized windows ``doc_id, size, start, shingles`` with enough shared shingles to pass the similarity.
 
     A window may slide right until it starts on a shared shingle or meets the
     end of the document without losing similarity; other starts are not needed.
-    A document shorter than the item is one window.
+    A document shorter than the item is one window. A stretch has the windows that start in its first half.
     """
-    words = documents.select("doc_id", _row_key(), plain_words(whole_text()).alias("words"))
-    rows = words.join(shared, "row_key")
     n_shingles = F.col("size") - (SHINGLE_WORDS - 1)
     need = F.ceil(n_shingles * (2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-9).cast("int")
-    last = F.greatest(F.size("words") - F.col("size"), F.lit(0))
+    last = F.greatest(F.col("n_words") - F.col("size"), F.lit(0))
+    end = F.col("first") + longest
     dense = F.filter(
-        "places", lambda p, k: (p <= last) & (F.get("places", k + need - 1) < p + n_shingles)
+        "places", lambda p, k: (p <= last) & (p < end) & (F.get("places", k + need - 1) < p + n_shingles)
     )
     short_need = F.ceil(n_shingles * MIN_SIMILARITY - 1e-9).cast("int")
-    enough = F.when(F.size("words") < F.col("size"), short_need).otherwise(need)
-    tail = F.when(F.get("places", F.size("places") - enough) >= last, F.array(last)).otherwise(F.array().cast("array<int>"))
-    starts = rows.select("doc_id", "size", "words", F.explode(F.array_distinct(F.concat(dense, tail))).alias("start"))
-    window = F.slice("words", F.col("start") + 1, F.col("size"))
+    enough = F.when(F.col("n_words") < F.col("size"), short_need).otherwise(need)
+    at_end = (F.get("places", F.size("places") - enough) >= last) & (last >= F.col("first")) & (last < end)
+    tail = F.when(at_end, F.array(last)).otherwise(F.array().cast("array<int>"))
+    starts = stretches.select("doc_id", "size", "first", "words", F.explode(F.array_distinct(F.concat(dense, tail))).alias("start"))
+    window = F.slice("words", F.col("start") - F.col("first") + 1, F.col("size"))
     return starts.select("doc_id", "size", "start", window.alias("window")).select(
         "doc_id", "size", "start", _shingles(F.col("window"), lambda *w: F.concat_ws(" ", *w)).alias("shingles")
     )
@@ -125,8 +138,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     empty, repeated rows count once, and other columns are ignored.
     """
     items = materialise(benchmark_items(benchmark), "benchmark-items")
-    shared = materialise(_shared_positions(documents, items), "shared-positions")
-    windows = _windows(documents, shared).withColumn("fingerprint", fingerprint(F.col("shingles")))
+    longest = items.agg(F.max("size")).first()[0] or SHINGLE_WORDS
+    stretches = materialise(_stretches(documents, items, longest), "shared-stretches")
+    windows = _windows(stretches, longest).withColumn("fingerprint", fingerprint(F.col("shingles")))
 
     def with_blocks(rows):
         blocks = F.array(*[F.struct(F.lit(k).alias("block"), _block(F.col("fingerprint"), k).alias("bits")) for k in range(BLOCKS)])

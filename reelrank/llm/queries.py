@@ -15,7 +15,7 @@ from reelrank.llm import (
     url_filter,
 )
 from reelrank.llm.token_ids import vocabulary_file
-from reelrank.sources.workspace import fresh_dir, materialise
+from reelrank.sources.workspace import fresh_dir, materialise, shared_root
 
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -38,7 +38,7 @@ def _listed(findings: Column) -> Column:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and places of secrets in every document."""
     documents = _table(spark, source_dir, "documents")
-    ledger = materialise(secret_scan.scan_contents(documents), "secret-ledger")
+    ledger = secret_scan.update_ledger(documents, f"{shared_root(spark)}/reelrank/secret-ledger")
     found = secret_scan.findings_by_document(documents, ledger, ["doc_id"])
 
     def of(*kinds):

@@ -6,12 +6,15 @@ the ledger lacks; findings then reach every document that holds the content.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.words import whole_text
 from reelrank.operators.ranking import let
+from reelrank.sources.workspace import folder_exists
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,10 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A key block with its headers up to the END line. Where that is missing, only what looks like key data belongs to the key.
+_KEY_START = r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s|\\n)*(?:[A-Za-z-]{1,40}: [^\n]*\n){0,8}"
+_KEY = rf"{_KEY_START}(?:[A-Za-z0-9+/=\s\\]*-----END [A-Z ]*PRIVATE KEY-----|(?:\s*[A-Za-z0-9+/=]{{24,}}(?:\\n)?){{1,400}})"
+
 # Runs of fixed characters carry their least length in the pattern: a shorter run holds no match either way.
 RULES = (
     Rule(
@@ -39,7 +46,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _KEY, version=2),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
@@ -109,15 +116,37 @@ def scan_contents(documents: DataFrame, ledger: DataFrame | None = None, rules:
     return pending.select("content", "rules", F.sort_array(F.concat(*found)).alias("findings"))
 
 
-def findings_by_document(documents: DataFrame, ledger: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of every document with its ``findings`` (an empty array if it has none), sorted by position."""
-    known = ledger.where(F.size("findings") > 0).groupBy("content")
+def update_ledger(documents: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger stored at ``path`` lacks, append it there, and return the whole ledger.
+
+    Contents that an earlier run searched with the same rule versions are not searched again.
+    """
+    spark = documents.sparkSession
+    stored = spark.read.schema(f"content binary, rules array<string>, findings array<{FINDING}>")
+    ledger = stored.parquet(path) if folder_exists(spark, path) else None
+    scan_contents(documents, ledger, rules).write.mode("append").parquet(path)
+    return stored.parquet(path)
+
+
+def findings_by_document(
+    documents: DataFrame, ledger: DataFrame, columns: list[str], rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
+    """``columns`` of every document with its ``findings`` (an empty array if it has none), sorted by position.
+
+    Only findings of the given rule versions count. ``columns`` may not include ``content`` or ``findings``.
+    """
+    if {"content", "findings"} & set(columns):
+        raise ValueError("content and findings are names of this operator's own columns")
+
+    def current(finding):
+        return reduce(or_, [(finding["kind"] == rule.kind) & F.array_contains("rules", rule.id) for rule in rules])
+
+    known = ledger.select("content", F.filter("findings", current).alias("findings")).where(F.size("findings") > 0).groupBy("content")
     known = known.agg(F.array_distinct(F.sort_array(F.flatten(F.collect_list("findings")))).alias("findings"))
-    keep = [c for c in columns if c not in ("content", "findings")]
     return (
-        documents.select(*keep, content_key(whole_text()).alias("content"))
+        documents.select(*columns, content_key(whole_text()).alias("content"))
         .join(known, "content", "left")
-        .select(*keep, F.coalesce("findings", F.array().cast(f"array<{FINDING}>")).alias("findings"))
+        .select(*columns, F.coalesce("findings", F.array().cast(f"array<{FINDING}>")).alias("findings"))
     )
 
 
