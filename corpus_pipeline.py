@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan
 from reelrank.llm.token_ids import vocabulary_file
-from reelrank.sources.workspace import materialise
+from reelrank.sources.workspace import materialise, shared_root
 
 MIN_QUALITY = 0.3
 
@@ -59,7 +59,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in texts by a marker and count the characters anew; no document is dropped."""
-    ledger = materialise(secret_scan.scan_contents(docs), "secret-ledger")
+    ledger = secret_scan.update_ledger(docs, f"{shared_root(spark)}/reelrank/secret-ledger")
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
     found = secret_scan.findings_by_document(rows, ledger, ["document"])
     text = secret_scan.redact(F.col("document.text"), F.col("findings"))

@@ -51,6 +51,12 @@ def materialise(df, label: str):
     return df.sparkSession.read.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def fingerprint(df: DataFrame, *settings) -> str:
     """A name for the state of a table's files (paths, sizes and times of change) together with some settings."""
     jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
