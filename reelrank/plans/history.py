@@ -6,7 +6,7 @@ from reelrank.operators import history as ops
 from reelrank.operators import merge, profiling
 from reelrank.sources import ingest
 from reelrank.sources.tables import read_table
-from reelrank.sources.workspace import fresh_dir
+from reelrank.sources.workspace import fingerprint, fresh_dir, shared_root
 
 
 def _three(spark: SparkSession, source_dir: str):
@@ -83,8 +83,11 @@ def rating_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_rating_drop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the validated rating text drop into the rating table and commit the result."""
+    """Merge the validated rating text drop into the rating table, which is kept in the shared folder.
+
+    There is one table for each state of the stored ratings, so a rerun of the same drop finds it merged.
+    """
     ratings = read_table(spark, source_dir, "ratings")
     lines = read_table(spark, source_dir, "rating_lines")
-    out = fresh_dir(spark, "rating-table")
-    return merge.merge_drop_into_table(ratings, lines, out)
+    table = f"{shared_root(spark)}/reelrank/rating-tables/{fingerprint(ratings)}"
+    return merge.merge_drop_into_table(ratings, lines, table)

@@ -23,6 +23,7 @@ from reelrank.operators import merge
 from reelrank.operators.sizing import attach_single_row
 from reelrank.sources import schemas
 from reelrank.sources.ingest import validate_rating_lines
+from reelrank.sources.keyed_table import keyed_table_exists, merge_rows, read_keyed_table
 from reelrank.streaming.changelog import read_appended, read_latest, write_batch
 
 # Ratings may arrive this long after they were made; a day stays open that long.
@@ -121,21 +122,17 @@ def start_rating_upsert(
 ) -> StreamingQuery:
     """Merge landing rating files into the rating table, keeping the latest rating per pair.
 
-    The table starts from the stored history (written once as the base); every
-    micro-batch adds the best candidate of each pair it touched. Reading takes
-    the best candidate per pair over base and batches, which is the same
-    winner a single merge would pick, because the choice is a maximum.
+    The table starts from the stored history, and every micro-batch updates it in
+    place. The winner of a pair is a maximum, so a batch that is replayed changes nothing.
     """
-    base = f"{table}/base"
-    changes = f"{table}/changes"
-    if not _exists(spark, f"{base}/_SUCCESS"):
-        merge.best_candidates(merge.table_candidates(ratings)).write.mode("overwrite").parquet(base)
+    if not keyed_table_exists(spark, table):
+        merge_rows(table, merge.table_candidates(ratings), merge.PAIR, merge.best_candidates)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         checked = validate_rating_lines(batch)
         write_batch(checked.quarantine, quarantine, batch_id)
-        write_batch(merge.best_candidates(merge.drop_candidates(checked.valid)), changes, batch_id)
+        merge_rows(table, merge.drop_candidates(checked.valid), merge.PAIR, merge.best_candidates)
         batch.unpersist()
 
     return _start(rating_line_stream(spark, landing, files_per_batch), write, checkpoint, "append", available_now)
@@ -143,19 +140,7 @@ def start_rating_upsert(
 
 def read_upserted_ratings(spark: SparkSession, table: str) -> DataFrame:
     """The merged rating table: one row per pair with its latest rating and its source."""
-    base = spark.read.parquet(f"{table}/base")
-    columns = base.columns
-    rows = base
-    if _exists(spark, f"{table}/changes"):
-        rows = base.unionByName(read_appended(spark, f"{table}/changes").select(*columns))
-    best = merge.best_candidates(rows)
-    return best.select("user_id", "movie_id", "rating", "rated_at", "source")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, asked of its own file system; errors are raised, not taken for a no."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return read_keyed_table(spark, table).select(*merge.MERGED_COLUMNS)
 
 
 # ---------------------------------------------------------------- rating rows
@@ -209,12 +194,17 @@ def start_running_movie_stats(
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return _start(stats, lambda b, i: write_batch(b, table, i), checkpoint, "update", available_now)
+
+    def newest(totals: DataFrame) -> DataFrame:
+        # Totals only grow, so the newest of a movie are the greatest.
+        last = F.max(F.struct("num_ratings", "stars", "last_received_at")).alias("last")
+        return totals.groupBy("movie_id").agg(last).select("movie_id", "last.*")
+
+    return _start(stats, lambda b, i: merge_rows(table, b, ["movie_id"], newest), checkpoint, "update", available_now)
 
 
 def read_running_movie_stats(spark: SparkSession, table: str) -> DataFrame:
-    latest = read_latest(spark, table, ["movie_id"])
-    return latest.select(
+    return read_keyed_table(spark, table).select(
         "movie_id",
         "num_ratings",
         (F.col("stars") / F.col("num_ratings")).alias("mean_rating"),
