@@ -75,6 +75,19 @@ def daily_rating_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+def late_days(valid_lines: DataFrame, arrivals: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """``day, late_lines, max_delay_seconds``: UTC days of rating that valid lines of a drop reach late.
+
+    A line arrives when its file first did; lines of files without a known arrival are not late.
+    """
+    first = arrivals.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    delay = F.unix_seconds("received_at") - F.unix_seconds("rated_at")
+    delayed = valid_lines.join(first, "file_name").select(utc_day_of_timestamp(F.col("rated_at")).alias("day"), delay.alias("delay"))
+    return delayed.where(F.col("delay") > late_after_seconds).groupBy("day").agg(
+        F.count("*").alias("late_lines"), F.max("delay").alias("max_delay_seconds")
+    )
+
+
 def late_rating_report(ratings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC day of arrival: rows with a plausible time, how many came late, and the longest delay."""
     delay = F.unix_seconds(F.col("received_at")) - F.col("rated_at")

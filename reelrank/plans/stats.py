@@ -1,9 +1,14 @@
 """Rating statistics jobs, exact and approximate."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank.functions.timecols import utc_day_of_epoch
 from reelrank.operators import approx, stats
+from reelrank.sources.ingest import validate_rating_lines
+from reelrank.sources.keyed_table import merge_rows
 from reelrank.sources.tables import read_table
+from reelrank.sources.workspace import fresh_dir, materialise
 
 
 def _ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,6 +34,38 @@ def daily_rating_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.daily_rating_activity(_ratings(spark, source_dir))
 
 
+def _latest_day(days: DataFrame) -> DataFrame:
+    values = [c for c in days.columns if c not in ("day", "revision")]
+    return days.groupBy("day").agg(F.max(F.struct("revision", *values)).alias("last")).select("day", "last.*")
+
+
+def restate_late_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restate the daily activity of days for which a rating drop brings late lines.
+
+    The stored daily table gets the new figures of these days; all others stay
+    as they were. Returns the restated days with their old volume. Invalid lines go to a quarantine.
+    """
+    out = fresh_dir(spark, "daily-activity")
+    checked = validate_rating_lines(read_table(spark, source_dir, "rating_lines"))
+    checked.quarantine.write.parquet(f"{out}/quarantine")
+    late = materialise(stats.late_days(checked.valid, read_table(spark, source_dir, "file_arrivals")), "late-days")
+
+    ratings = _ratings(spark, source_dir).select("user_id", "movie_id", "rating", "rated_at")
+    table = f"{out}/days"
+    stored = merge_rows(table, stats.daily_rating_activity(ratings).withColumn("revision", F.lit(0)), ["day"], _latest_day)
+
+    lines = checked.valid.select("user_id", "movie_id", "rating", F.unix_seconds("rated_at").alias("rated_at"))
+    both = ratings.unionByName(lines).withColumn("day", utc_day_of_epoch(F.col("rated_at")))
+    restated = stats.daily_rating_activity(both.join(late, "day", "left_semi").drop("day"))
+    restated = materialise(restated, "restated-days")
+    old = late.join(stored.select("day", F.col("num_ratings").alias("old")), "day", "left")
+    old = materialise(old.withColumn("old_num_ratings", F.coalesce("old", F.lit(0))).drop("old"), "old-days")
+    merge_rows(table, restated.withColumn("revision", F.lit(1)), ["day"], _latest_day)
+    return old.join(restated, "day").select(
+        "day", "late_lines", "max_delay_seconds", "old_num_ratings", "num_ratings", "num_viewers", "num_movies", "mean_rating"
+    )
+
+
 def late_rating_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late arrivals per arrival day."""
     return stats.late_rating_report(_ratings(spark, source_dir))

@@ -38,6 +38,13 @@ RATING_LINES = T.StructType(
     ]
 )
 
+FILE_ARRIVALS = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 REC_REQUESTS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -71,6 +78,7 @@ TABLES = {
     "movies": MOVIES,
     "viewers": VIEWERS,
     "rating_lines": RATING_LINES,
+    "file_arrivals": FILE_ARRIVALS,
     "rec_requests": REC_REQUESTS,
     "signups": SIGNUPS,
     "new_titles": NEW_TITLES,

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("ratings", "movies", "viewers", "rating_lines", "rec_requests", "signups", "new_titles")
+TABLES = ("ratings", "movies", "viewers", "rating_lines", "file_arrivals", "rec_requests", "signups", "new_titles")
 
 
 def _norm(value):
