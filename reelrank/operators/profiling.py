@@ -1,6 +1,6 @@
 """Table profiles and data-quality counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.quality import LATE_AFTER_SECONDS, RATED_AT_END, RATED_AT_START
@@ -49,57 +49,41 @@ QUALITY_CHECKS = (
 def rating_quality_report(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
     """How many rating rows fail each data-quality check; a row may fail several.
 
-    Row-level checks are one global aggregate. Unknown ids are counted by
-    first reducing ratings to one row per id with its row count, then
-    anti-joining the reference table, so no rating row is joined. Repeats
-    are the row count minus the number of distinct rows (or pairs); the
-    distinct pairs are taken from the distinct rows, which reuse one shuffle.
+    Ratings are read once. Equal rows are merged with their number, then rows
+    of one (viewer, movie) pair, then those of one viewer, and the counts are
+    carried along. Each step combines before it shuffles, so a key with very
+    many rows does not weigh on one task. Null ids are unknown.
     """
     rating = F.col("rating")
     rated_at = F.col("rated_at")
     in_range = (rated_at >= RATED_AT_START) & (rated_at < RATED_AT_END)
-    row_checks = ratings.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(rating.isNull()).alias("null_rating"),
-        F.count_if(rating.isNotNull() & ~rating.between(1, 5)).alias("rating_out_of_scale"),
-        F.count_if(rated_at.isNull()).alias("null_rated_at"),
-        F.count_if(rated_at.isNotNull() & ~in_range).alias("rated_at_out_of_range"),
-        F.count_if(
-            in_range & (F.unix_seconds(F.col("received_at")) - rated_at > LATE_AFTER_SECONDS)
-        ).alias("late_arrival"),
-    )
-    plain = [name for name in QUALITY_CHECKS if name in row_checks.columns]
-    row_counts = row_checks.select(
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failing_rows")) for name in plain],
-                F.struct(F.lit("exact_repeat").alias("check_name"), F.col("rows").alias("failing_rows")),
-                F.struct(F.lit("repeated_pair").alias("check_name"), F.col("rows").alias("failing_rows")),
-            )
-        )
-    )
+    row_checks = {
+        "null_rating": rating.isNull(),
+        "rating_out_of_scale": ~rating.between(1, 5),
+        "null_rated_at": rated_at.isNull(),
+        "rated_at_out_of_range": ~in_range,
+        "late_arrival": in_range & (F.unix_seconds(F.col("received_at")) - rated_at > LATE_AFTER_SECONDS),
+    }
 
-    def unknown(key: str, reference: DataFrame, name: str) -> DataFrame:
-        per_id = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        missing = per_id.join(reference.select(key), key, "left_anti")
-        return missing.agg(F.lit(name).alias("check_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("failing_rows"))
+    def failing(check: Column, rows: str) -> Column:
+        return F.sum(F.when(check, F.col(rows)).otherwise(0))
 
-    # A repeat count is the row count minus the distinct count: the distinct
-    # counts enter with a negative sign and the sums combine them.
-    distinct_rows = ratings.distinct()
-    repeats = distinct_rows.agg(
-        F.lit("exact_repeat").alias("check_name"), (-F.count(F.lit(1))).alias("failing_rows")
-    )
-    pairs = (
-        distinct_rows.select("user_id", "movie_id")
-        .distinct()
-        .agg(F.lit("repeated_pair").alias("check_name"), (-F.count(F.lit(1))).alias("failing_rows"))
+    distinct_rows = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("copies"))
+    pairs = distinct_rows.groupBy("user_id", "movie_id").agg(
+        F.sum("copies").alias("rows"),
+        F.sum(F.col("copies") - 1).alias("exact_repeat"),
+        *[failing(check, "copies").alias(name) for name, check in row_checks.items()],
     )
-    return (
-        row_counts.unionByName(unknown("user_id", viewers, "unknown_user"))
-        .unionByName(unknown("movie_id", movies, "unknown_movie"))
-        .unionByName(repeats)
-        .unionByName(pairs)
-        .groupBy("check_name")
-        .agg(F.sum("failing_rows").cast("long").alias("failing_rows"))
+    known_movies = movies.select("movie_id", F.lit(True).alias("known_movie")).distinct()
+    per_viewer = pairs.join(known_movies, "movie_id", "left").groupBy("user_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") - 1).alias("repeated_pair"),
+        failing(F.col("known_movie").isNull(), "rows").alias("unknown_movie"),
+        *[F.sum(name).alias(name) for name in ["exact_repeat", *row_checks]],
     )
+    known_viewers = viewers.select("user_id", F.lit(True).alias("known_viewer")).distinct()
+    judged = per_viewer.join(known_viewers, "user_id", "left")
+    judged = judged.withColumn("unknown_user", F.when(F.col("known_viewer").isNull(), F.col("rows")).otherwise(0))
+    totals = judged.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in QUALITY_CHECKS])
+    counts = [F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failing_rows")) for name in QUALITY_CHECKS]
+    return totals.select(F.inline(F.array(*counts)))

@@ -56,22 +56,27 @@ def movie_rating_histogram(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_count_by(rows: DataFrame, key: str, item: str, name: str) -> DataFrame:
-    return rows.select(key, item).distinct().groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
 def daily_rating_activity(ratings: DataFrame) -> DataFrame:
-    """Per UTC day of rating: valid rows, distinct viewers, distinct movies and mean rating."""
-    rows = ratings.where(valid_rating_row(F.col("rating"), F.col("rated_at"))).select(
-        utc_day_of_epoch(F.col("rated_at")).alias("day"), "user_id", "movie_id", "rating"
-    )
-    volume = rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("num_ratings"), F.avg(F.col("rating").cast("double")).alias("mean_rating")
-    )
-    viewers = _distinct_count_by(rows, "day", "user_id", "num_viewers")
-    movies = _distinct_count_by(rows, "day", "movie_id", "num_movies")
-    return volume.join(viewers, "day").join(movies, "day").select(
-        "day", "num_ratings", "num_viewers", "num_movies", "mean_rating"
+    """Per UTC day of rating: valid rows, distinct viewers, distinct movies and mean rating.
+
+    Each row counts once for its viewer and once for its movie, and both are
+    combined per day before the shuffle, so ratings are read once.
+    """
+    ids = F.array(
+        F.struct(F.lit("viewer").alias("kind"), F.col("user_id").cast("long").alias("id")),
+        F.struct(F.lit("movie").alias("kind"), F.col("movie_id").cast("long").alias("id")),
+    )
+    marks = ratings.where(valid_rating_row(F.col("rating"), F.col("rated_at"))).select(
+        utc_day_of_epoch(F.col("rated_at")).alias("day"), "rating", F.inline(ids)
+    )
+    per_id = marks.groupBy("day", "kind", "id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    is_movie = F.col("kind") == "movie"
+    total = F.sum(F.when(is_movie, F.col("n")))
+    return per_id.groupBy("day").agg(
+        total.alias("num_ratings"),
+        F.count_if(~is_movie).alias("num_viewers"),
+        F.count_if(is_movie).alias("num_movies"),
+        (F.sum(F.when(is_movie, F.col("stars"))) / total).alias("mean_rating"),
     )
 
 

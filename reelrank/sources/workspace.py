@@ -57,6 +57,12 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder if it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def fingerprint(df: DataFrame, *settings) -> str:
     """A name for the state of a table's files (paths, sizes and times of change) together with some settings."""
     jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()

@@ -13,6 +13,8 @@ readers take the newest value of each key (merge on read).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.sources.workspace import folder_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -21,6 +23,13 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
 
 
+def open_table(rows: DataFrame, table_dir: str) -> None:
+    """Give a new table an empty first batch with the columns of ``rows``, so that it can be read before input arrives."""
+    spark = rows.sparkSession
+    if not folder_exists(spark, table_dir):
+        write_batch(spark.createDataFrame([], rows.schema), table_dir, -1)
+
+
 def read_appended(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
     """All rows appended by every batch, without the batch column."""
     reader = spark.read

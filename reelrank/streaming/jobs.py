@@ -4,7 +4,9 @@ Every job reads a landing folder with an explicit schema, records its progress
 in a checkpoint folder, and writes through ``foreachBatch`` into batch-keyed
 output (see ``changelog``), so a stop or a failure at any point, followed by a
 restart on the same checkpoint, neither loses nor repeats rows. Each ``start_*``
-returns the running query; ``read_*`` returns the current result table.
+returns the running query; ``read_*`` returns the current result table. A landing
+folder that is missing is created, and a result table can be read before any
+input has arrived: it is empty then.
 
 Landing folders hold Parquet files. Rating text drops land as files of
 ``(file_name, line_no, line)`` rows, one file per source text file, and are
@@ -24,7 +26,8 @@ from reelrank.operators.sizing import attach_single_row
 from reelrank.sources import schemas
 from reelrank.sources.ingest import validate_rating_lines
 from reelrank.sources.keyed_table import keyed_table_exists, merge_rows, read_keyed_table
-from reelrank.streaming.changelog import read_appended, read_latest, write_batch
+from reelrank.sources.workspace import ensure_folder
+from reelrank.streaming.changelog import open_table, read_appended, read_latest, write_batch
 
 # Ratings may arrive this long after they were made; a day stays open that long.
 LATENESS = "31 days"
@@ -35,6 +38,7 @@ FILES_PER_BATCH = 1000
 
 def rating_line_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rating text lines from files landing in ``landing``, oldest file first, whole files per batch."""
+    ensure_folder(spark, landing)
     return (
         spark.readStream.schema(schemas.RATING_LINES)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -45,6 +49,7 @@ def rating_line_stream(spark: SparkSession, landing: str, files_per_batch: int =
 
 def rating_text_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Lines of plain text files landing in ``landing``; ``line_no`` is null, as a stream does not number lines."""
+    ensure_folder(spark, landing)
     lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing)
     return lines.select(
         F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
@@ -53,6 +58,7 @@ def rating_text_stream(spark: SparkSession, landing: str, files_per_batch: int =
 
 def rating_row_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rating rows from files landing in ``landing``, in arrival order."""
+    ensure_folder(spark, landing)
     return (
         spark.readStream.schema(schemas.RATINGS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -91,7 +97,11 @@ def start_rating_file_ingest(
         write_batch(checked.quarantine, quarantine, batch_id)
         batch.unpersist()
 
-    return _start(rating_line_stream(spark, landing, files_per_batch), write, checkpoint, "append", available_now)
+    lines = rating_line_stream(spark, landing, files_per_batch)
+    checked = validate_rating_lines(lines)
+    open_table(checked.valid, table)
+    open_table(checked.quarantine, quarantine)
+    return _start(lines, write, checkpoint, "append", available_now)
 
 
 def start_rating_text_ingest(
@@ -105,7 +115,11 @@ def start_rating_text_ingest(
         write_batch(checked.valid.drop("line_no"), table, batch_id)
         write_batch(checked.quarantine.drop("line_no"), quarantine, batch_id)
 
-    return _start(rating_text_stream(spark, landing, files_per_batch), write, checkpoint, "append", available_now)
+    lines = rating_text_stream(spark, landing, files_per_batch)
+    checked = validate_rating_lines(lines)
+    open_table(checked.valid.drop("line_no"), table)
+    open_table(checked.quarantine.drop("line_no"), quarantine)
+    return _start(lines, write, checkpoint, "append", available_now)
 
 
 def read_ingested_ratings(spark: SparkSession, table: str) -> DataFrame:
@@ -135,7 +149,9 @@ def start_rating_upsert(
         merge_rows(table, merge.drop_candidates(checked.valid), merge.PAIR, merge.best_candidates)
         batch.unpersist()
 
-    return _start(rating_line_stream(spark, landing, files_per_batch), write, checkpoint, "append", available_now)
+    lines = rating_line_stream(spark, landing, files_per_batch)
+    open_table(validate_rating_lines(lines).quarantine, quarantine)
+    return _start(lines, write, checkpoint, "append", available_now)
 
 
 def read_upserted_ratings(spark: SparkSession, table: str) -> DataFrame:
@@ -170,6 +186,7 @@ def start_daily_movie_counts(
         .agg(F.count(F.lit(1)).alias("num_ratings"), F.sum("rating").alias("stars"))
         .select(F.col("w.start").alias("event_day"), "day", "movie_id", "num_ratings", "stars")
     )
+    open_table(counts, table)
     return _start(counts, lambda b, i: write_batch(b, table, i), checkpoint, "update", available_now)
 
 
@@ -200,6 +217,8 @@ def start_running_movie_stats(
         last = F.max(F.struct("num_ratings", "stars", "last_received_at")).alias("last")
         return totals.groupBy("movie_id").agg(last).select("movie_id", "last.*")
 
+    if not keyed_table_exists(spark, table):
+        merge_rows(table, spark.createDataFrame([], stats.schema), ["movie_id"], newest)
     return _start(stats, lambda b, i: merge_rows(table, b, ["movie_id"], newest), checkpoint, "update", available_now)
 
 
@@ -225,6 +244,7 @@ def start_preferred_genres(
         .select("user_id", F.explode("genres").alias("genre"))
         .dropDuplicates(["user_id", "genre"])
     )
+    open_table(pairs, table)
     return _start(pairs, lambda b, i: write_batch(b, table, i), checkpoint, "append", available_now)
 
 
@@ -264,6 +284,7 @@ def start_taste_profiles(
         .groupBy("user_id", "genre")
         .agg(F.sum("w").alias("total"))
     )
+    open_table(sums, table)
     return _start(sums, lambda b, i: write_batch(b, table, i), checkpoint, "update", available_now)
 
 

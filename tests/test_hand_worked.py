@@ -114,9 +114,22 @@ def test_cosine_with_zero_vector_is_zero(spark):
 
 
 def test_hybrid_blend(spark):
-    df = spark.createDataFrame([(4.0, 0.5)], "cf double, sim double")
-    value = df.select(F.lit(0.7) * F.col("cf") + F.lit(0.3) * F.col("sim")).first()[0]
-    assert value == pytest.approx(2.95)
+    candidate = "struct<movie_id long, title string, genres array<string>, embedding array<double>, cf_rating double>"
+    candidates = [
+        (7, "Same taste", ["A"], [1.0, 0.0], 4.0),
+        (3, "Unlike", ["B"], [0.0, 1.0], 4.2),
+        (2, "No genres", [], [0.0, 0.0], 4.2),
+        (9, "Half", ["A", "B"], [3.0, 4.0], 1.0),
+    ]
+    rows = spark.createDataFrame([(1, [5.0, 0.0], candidates), (2, [0.0, 0.0], candidates)], f"user_id long, profile array<double>, candidates array<{candidate}>")
+    picks = recommend.blended_shortlist(F.col("profile"), F.col("candidates"), 3, alpha=0.7)
+    got = {r.user_id: [(p.movie_id, p.sim, p.hybrid_score) for p in r.picks] for r in rows.select("user_id", picks.alias("picks")).collect()}
+    # 0.7 * 4.0 + 0.3 * 1.0 = 3.1; equal scores go to the smaller id.
+    assert [p[0] for p in got[1]] == [7, 2, 3]
+    assert got[1][0][1:] == pytest.approx((1.0, 3.1))
+    assert got[1][1][1:] == pytest.approx((0.0, 2.94))
+    # A profile of zeros is like nothing, so the rating alone decides.
+    assert [p[0] for p in got[2]] == [2, 3, 7] and {p[1] for p in got[2]} == {0.0}
 
 
 def test_audience_for_a_vector(spark, tables, item_vectors):

@@ -199,3 +199,35 @@ def test_a_rating_dated_in_the_future_closes_no_day(spark, folder):
         jobs.start_daily_movie_counts(spark, f"{folder}/landing", f"{folder}/daily", f"{folder}/checkpoint").awaitTermination()
     counts = jobs.read_daily_movie_counts(spark, f"{folder}/daily").orderBy("day").collect()
     assert [(r.num_ratings, r.mean_rating) for r in counts] == [(3, 3.0), (1, 5.0)]
+
+
+def test_streams_without_any_input_leave_empty_tables(spark, folder):
+    movies = spark.createDataFrame(MOVIES, schemas.MOVIES)
+    vocabulary = embeddings.genre_vocabulary(movies)
+    none = _ratings(spark).limit(0)
+
+    def places(name, quarantine=False):
+        return [f"{folder}/{name}/{part}" for part in ("landing", "table", *["quarantine"] * quarantine, "cp")]
+
+    queries = [
+        jobs.start_rating_file_ingest(spark, *places("files", True)),
+        jobs.start_rating_text_ingest(spark, *places("text", True)),
+        jobs.start_rating_upsert(spark, none, *places("upsert", True)),
+        jobs.start_daily_movie_counts(spark, *places("daily")),
+        jobs.start_running_movie_stats(spark, *places("stats")),
+        jobs.start_preferred_genres(spark, movies, *places("genres")),
+        jobs.start_taste_profiles(spark, movies, vocabulary, *places("taste")),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    results = [
+        jobs.read_ingested_ratings(spark, f"{folder}/files/table"),
+        jobs.read_ingested_ratings(spark, f"{folder}/files/quarantine"),
+        jobs.read_ingested_ratings(spark, f"{folder}/text/table"),
+        jobs.read_upserted_ratings(spark, f"{folder}/upsert/table"),
+        jobs.read_daily_movie_counts(spark, f"{folder}/daily/table"),
+        jobs.read_running_movie_stats(spark, f"{folder}/stats/table"),
+        jobs.read_preferred_genres(spark, f"{folder}/genres/table"),
+        jobs.read_taste_profiles(spark, f"{folder}/taste/table", vocabulary),
+    ]
+    assert [result.count() for result in results] == [0] * len(results)
