@@ -125,8 +125,8 @@ def remove_frequent_lines(documents: DataFrame, **limits) -> DataFrame:
 
     cleaned = F.array_join(F.filter(F.split("text", "\n", -1), stays), "\n")
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(cleaned).alias("text")
-    keyed = documents.withColumn("row_key", row_key()).join(cut, "row_key", "left")
-    return keyed.select(*[text if c == "text" else c for c in documents.columns])
+    keyed = documents.select(F.struct(*documents.columns).alias("document"), "text", row_key().alias("row_key"))
+    return keyed.join(cut, "row_key", "left").select(*[text if c == "text" else f"document.{c}" for c in documents.columns])
 
 
 def judge_documents(documents: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:

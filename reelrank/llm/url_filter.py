@@ -6,6 +6,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.sources.workspace import materialise
+
 ALLOW, BLOCK = "allow", "block"
 
 # Verdicts by domain and path prefix. A rule covers its host and all subdomains.
@@ -94,7 +96,8 @@ def judge_urls(
     ruled = ruled.withColumn("by_rule", _rule_verdict(F.col("rule"), rules))
     if labelled is None:
         known = ruled.where("by_rule is not null").select("host", "path", F.col("by_rule").alias("verdict")).distinct()
-        labelled = known.orderBy(F.xxhash64("host", "path"), "host", "path").limit(max_training_rows)
+        # Written, so that the steps of the fit do not read all pages again.
+        labelled = materialise(known.orderBy(F.xxhash64("host", "path"), "host", "path").limit(max_training_rows), "labelled-urls")
     model = fit_url_model(labelled)
     if model is None:
         learned = ruled.withColumn("prediction", F.lit(0.0))
