@@ -33,6 +33,16 @@ def test_no_python_evaluation(spark, source, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        embeddings.taste_profiles,
+    ],
+)
+def test_parts_follow_the_number_of_rows(spark, source, job):
+    assert "REPARTITION_BY_NUM" in _plan(job(spark, source))
+
+
 def test_scan_reads_only_needed_columns(spark, source):
     plan = _plan(catalogue.item_popularity(spark, source))
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan
