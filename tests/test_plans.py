@@ -37,6 +37,7 @@ def test_no_python_evaluation(spark, source, job):
     "job",
     [
         embeddings.taste_profiles,
+        segments.genre_popularity_by_cohort,
     ],
 )
 def test_parts_follow_the_number_of_rows(spark, source, job):
