@@ -38,6 +38,7 @@ def test_no_python_evaluation(spark, source, job):
     [
         embeddings.taste_profiles,
         segments.genre_popularity_by_cohort,
+        segments.rating_drift_by_cohort,
     ],
 )
 def test_parts_follow_the_number_of_rows(spark, source, job):
