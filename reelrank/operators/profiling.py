@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.quality import LATE_AFTER_SECONDS, RATED_AT_END, RATED_AT_START
+from reelrank.operators.sizing import in_parts
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -49,10 +50,9 @@ QUALITY_CHECKS = (
 def rating_quality_report(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
     """How many rating rows fail each data-quality check; a row may fail several.
 
-    Ratings are read once. Equal rows are merged with their number, then rows
-    of one (viewer, movie) pair, then those of one viewer, and the counts are
-    carried along. Each step combines before it shuffles, so a key with very
-    many rows does not weigh on one task. Null ids are unknown.
+    Equal rows are merged with their number, then rows of one (viewer, movie)
+    pair, then those of one viewer, and the counts are carried along. Rows are
+    dealt into parts of bounded size for it. Null ids are unknown.
     """
     rating = F.col("rating")
     rated_at = F.col("rated_at")
@@ -68,14 +68,16 @@ def rating_quality_report(ratings: DataFrame, viewers: DataFrame, movies: DataFr
     def failing(check: Column, rows: str) -> Column:
         return F.sum(F.when(check, F.col(rows)).otherwise(0))
 
-    distinct_rows = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("copies"))
+    total = ratings.count()
+    distinct_rows = in_parts(ratings, total, "user_id", "movie_id").groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("copies"))
     pairs = distinct_rows.groupBy("user_id", "movie_id").agg(
         F.sum("copies").alias("rows"),
         F.sum(F.col("copies") - 1).alias("exact_repeat"),
         *[failing(check, "copies").alias(name) for name, check in row_checks.items()],
     )
     known_movies = movies.select("movie_id", F.lit(True).alias("known_movie")).distinct()
-    per_viewer = pairs.join(known_movies, "movie_id", "left").groupBy("user_id").agg(
+    pairs = in_parts(pairs.join(known_movies, "movie_id", "left"), total, "user_id")
+    per_viewer = pairs.groupBy("user_id").agg(
         F.sum("rows").alias("rows"),
         F.sum(F.col("rows") - 1).alias("repeated_pair"),
         failing(F.col("known_movie").isNull(), "rows").alias("unknown_movie"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import normalised_rows
-from reelrank.plans import catalogue, embeddings, segments, stats
+from reelrank.plans import catalogue, embeddings, history, segments, stats
 
 
 def _plan(df):
@@ -39,6 +39,7 @@ def test_no_python_evaluation(spark, source, job):
         embeddings.taste_profiles,
         segments.genre_popularity_by_cohort,
         segments.rating_drift_by_cohort,
+        history.rating_quality_report,
     ],
 )
 def test_parts_follow_the_number_of_rows(spark, source, job):
