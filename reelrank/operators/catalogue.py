@@ -7,7 +7,10 @@ from reelrank.functions.genres import split_genres, title_key
 from reelrank.functions.quality import valid_rating_row
 from reelrank.functions.timecols import epoch_to_timestamp
 from reelrank.operators.ranking import ordered_sequence
-from reelrank.operators.sizing import attach_single_row
+from reelrank.operators.sizing import attach_single_row, in_parts
+
+# Pairs of a movie and a new title that one task compares at most, on average.
+PAIRS_PER_PART = 2_000_000
 
 
 def item_popularity(ratings: DataFrame) -> DataFrame:
@@ -62,10 +65,13 @@ def shared_genre_titles(movies: DataFrame, new_titles: DataFrame) -> DataFrame:
 
     Both sides carry their lists through an equi-join on single genres. A pair
     that meets on several genres is kept where the first of them matched, so
-    the matches are never shuffled. ``common_genres`` keeps the order of first
+    the matches are never shuffled. Movies are dealt into parts by the number of
+    pairs that they can form. ``common_genres`` keeps the order of first
     appearance in the movie's list.
     """
-    own = _genre_lists(movies, "movie_id", "own").select("*", F.explode("own").alias("genre"))
+    pairs = movies.count() * new_titles.count()
+    own = in_parts(_genre_lists(movies, "movie_id", "own"), pairs, "movie_id", rows_per_part=PAIRS_PER_PART)
+    own = own.select("*", F.explode("own").alias("genre"))
     wanted = _genre_lists(new_titles, "request_id", "wanted").select("*", F.explode("wanted").alias("genre"))
     common = F.array_intersect("own", "wanted")
     matches = own.join(wanted, "genre").select("request_id", "movie_id", "genre", common.alias("common_genres"))

@@ -41,6 +41,7 @@ def test_no_python_evaluation(spark, source, job):
         segments.genre_popularity_by_cohort,
         segments.rating_drift_by_cohort,
         history.rating_quality_report,
+        catalogue.shared_genre_titles,
     ],
 )
 def test_parts_follow_the_number_of_rows(spark, source, job):
