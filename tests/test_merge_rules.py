@@ -62,3 +62,11 @@ def test_drop_merge_priorities_and_rerun(spark):
     again = merge.remerge(merged, ingest.validate_rating_lines(lines).valid)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
     assert {r.user_id: r.rated_at for r in merged.collect()}[3] == _ts(T0 + 500)
+
+
+def test_first_drop_writes_the_table_once(spark, tmp_path):
+    ratings = spark.createDataFrame([(1, 1, 3, 1500000000, None)], schemas.RATINGS)
+    lines = spark.createDataFrame([("a", 1, "1::1::5::1600000000")], schemas.RATING_LINES)
+    merged = merge.merge_drop_into_table(ratings, lines, str(tmp_path))
+    assert [(r.rating, r.source) for r in merged.collect()] == [(5, "drop")]
+    assert len([p for p in (tmp_path / "ratings").iterdir() if p.is_dir()]) == 1
