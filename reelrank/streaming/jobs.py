@@ -257,11 +257,13 @@ def start_taste_profiles(
     spark: SparkSession, movies: DataFrame, vocabulary: DataFrame, landing: str, table: str, checkpoint: str,
     files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ) -> StreamingQuery:
-    """Running per-viewer sums behind the taste profile on the genre-vocabulary basis.
+    """Per-viewer sums behind the taste profile on the genre-vocabulary basis.
 
     Each rating of a movie with a genre list adds 1/len to every element of
     the list that is in the vocabulary, and 1 to the viewer's row count (the
-    null genre). The state is one row per viewer and genre.
+    null genre). The table is the state: every batch adds its own sums to it, one
+    row per viewer and genre that it rates, so a batch costs what it holds, however
+    many viewers came before.
     """
     rows = rating_row_stream(spark, landing, files_per_batch)
     vocab = vocabulary.agg(F.collect_list("genre").alias("_vocab"))
@@ -278,29 +280,20 @@ def start_taste_profiles(
             ),
         ).alias("parts"),
     )
-    sums = (
-        rows.join(known, "movie_id")
-        .select("user_id", F.inline("parts"))
-        .groupBy("user_id", "genre")
-        .agg(F.sum("w").alias("total"))
-    )
-    open_table(sums, table)
-    return _start(sums, lambda b, i: write_batch(b, table, i), checkpoint, "update", available_now)
+
+    def sums(ratings: DataFrame) -> DataFrame:
+        parts = ratings.join(known, "movie_id").select("user_id", F.inline("parts"))
+        return parts.groupBy("user_id", "genre").agg(F.sum("w").alias("total"))
+
+    open_table(sums(rows), table)
+    return _start(rows, lambda b, i: write_batch(sums(b), table, i), checkpoint, "append", available_now)
 
 
 def read_taste_profiles(spark: SparkSession, table: str, vocabulary: DataFrame) -> DataFrame:
-    """Profiles from the running sums: each vocabulary genre's total over the viewer's row count."""
-    latest = read_latest(spark, table, ["user_id", "genre"])
-    per_user = latest.groupBy("user_id").agg(
-        F.max(F.when(F.col("genre").isNull(), F.col("total"))).alias("n"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("genre").isNotNull(), F.struct("genre", "total")))
-        ).alias("totals"),
-    )
-    vocab = vocabulary.agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("idx", "genre"))), lambda s: s["genre"]).alias("_vocab")
-    )
-    profile = F.transform(
-        F.col("_vocab"), lambda g: F.coalesce(F.element_at(F.col("totals"), g), F.lit(0.0)) / F.col("n")
-    )
-    return attach_single_row(per_user, vocab).select("user_id", profile.alias("profile"))
+    """Profiles from the sums of all batches: each vocabulary genre's total over the viewer's row count."""
+    genres = [row.genre for row in vocabulary.orderBy("idx").collect()]
+    genre, total = F.col("genre"), F.col("total")
+    sums = [F.sum(F.when(genre == name, total).otherwise(0.0)).alias(f"_s{i}") for i, name in enumerate(genres)]
+    per_user = read_appended(spark, table).groupBy("user_id").agg(F.sum(F.when(genre.isNull(), total)).alias("_n"), *sums)
+    profile = F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(len(genres))]).cast("array<double>")
+    return per_user.select("user_id", profile.alias("profile"))

@@ -231,3 +231,15 @@ def test_streams_without_any_input_leave_empty_tables(spark, folder):
         jobs.read_taste_profiles(spark, f"{folder}/taste/table", vocabulary),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_taste_batch_adds_only_its_own_sums(spark, tmp_path):
+    movies = spark.createDataFrame([(1, "One", "A"), (2, "Two", "B")], schemas.MOVIES)
+    vocabulary = embeddings.genre_vocabulary(movies)
+    landing, table = f"{tmp_path}/landing", f"{tmp_path}/table"
+    for movie in (1, 2):
+        spark.createDataFrame([(7, movie, 5, 1600000000, None)], schemas.RATINGS).write.parquet(f"{landing}/{movie}")
+        jobs.start_taste_profiles(spark, movies, vocabulary, landing, table, f"{tmp_path}/checkpoint").awaitTermination()
+    rated = spark.read.parquet(table).where("genre is null")
+    assert [r.total for r in rated.collect()] == [1.0, 1.0]
+    assert [tuple(r) for r in jobs.read_taste_profiles(spark, table, vocabulary).collect()] == [(7, [0.5, 0.5])]
