@@ -138,6 +138,8 @@ def start_rating_upsert(
 
     The table starts from the stored history, and every micro-batch updates it in
     place. The winner of a pair is a maximum, so a batch that is replayed changes nothing.
+    A batch touches all parts of the table but few rows of each, so its rows wait beside
+    them until they are half as many.
     """
     if not keyed_table_exists(spark, table):
         merge_rows(table, merge.table_candidates(ratings), merge.PAIR, merge.best_candidates)
@@ -146,7 +148,7 @@ def start_rating_upsert(
         batch.persist()
         checked = validate_rating_lines(batch)
         write_batch(checked.quarantine, quarantine, batch_id)
-        merge_rows(table, merge.drop_candidates(checked.valid), merge.PAIR, merge.best_candidates)
+        merge_rows(table, merge.drop_candidates(checked.valid), merge.PAIR, merge.best_candidates, wait=0.5)
         batch.unpersist()
 
     lines = rating_line_stream(spark, landing, files_per_batch)
@@ -156,7 +158,7 @@ def start_rating_upsert(
 
 def read_upserted_ratings(spark: SparkSession, table: str) -> DataFrame:
     """The merged rating table: one row per pair with its latest rating and its source."""
-    return read_keyed_table(spark, table).select(*merge.MERGED_COLUMNS)
+    return read_keyed_table(spark, table, merge.best_candidates).select(*merge.MERGED_COLUMNS)
 
 
 # ---------------------------------------------------------------- rating rows

@@ -40,6 +40,25 @@ def test_merges_keep_the_best_row_and_survive_a_crash(spark, tmp_path, monkeypat
     assert {row.id: (row.name, row.version) for row in read_keyed_table(spark, table).collect()} == expected
 
 
+def test_small_changes_wait_beside_their_part(spark, tmp_path):
+    table = f"{tmp_path}/table"
+
+    def merge(rows):
+        merged = merge_rows(table, spark.createDataFrame(rows, SCHEMA), ["id"], newest, wait=0.5)
+        found = {row.id: (row.name, row.version) for row in merged.collect()}
+        assert found == {row.id: (row.name, row.version) for row in read_keyed_table(spark, table, newest).collect()}
+        return found, keyed_table._read_state(spark, table)["parts"]
+
+    expected, first = merge([(i, "a", 1) for i in range(1000)])
+    found, parts = merge([(5, "b", 2), (7, "older", 0), (2000, "c", 1)])
+    assert parts == first and found == expected | {5: ("b", 2), 2000: ("c", 1)}
+    with pytest.raises(ValueError):
+        read_keyed_table(spark, table)
+    found, parts = merge([(i, "d", 3) for i in range(1000)])
+    assert not set(parts.items()) & set(first.items())
+    assert found == {i: ("d", 3) for i in range(1000)} | {2000: ("c", 1)}
+
+
 def test_merging_a_drop_again_changes_nothing(spark, sf0001):
     first = sorted(history.upsert_rating_drop(spark, sf0001).collect())
     assert sorted(history.upsert_rating_drop(spark, sf0001).collect()) == first
